@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplystar.plans import reports
+from supplystar import model
+from supplystar.plans import profiling, quality, reports
 from supplystar.plans import star as star_plan
 from supplystar.plans.star import StarTables, build_star
 from supplystar.sources.extract import read_extract
@@ -187,8 +188,6 @@ def approx_customers_by_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
-    from supplystar import model
-
     lines = reports.slice_fact(s, SLICE_FILTERS, extra=["year", "category_name"])
     return lines.select(*model.FACT_ORDERS.names, "year", "category_name")
 
@@ -207,3 +206,109 @@ def report_customers_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_products_page(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_products_page(star(spark, folder), PRODUCTS_PAGE_FILTERS)
+
+
+# ---------------------------------------------------------------- checks
+
+
+def check_row_parity(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_row_parity(s.staging, s.fact_orders)
+
+
+def check_customer_fk(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_customer_fk(s.fact_orders, s.dim_customer)
+
+
+def check_product_fk(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_product_fk(s.fact_orders, s.dim_product)
+
+
+def check_keys_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_keys_not_null(star(spark, folder).fact_orders)
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_gate(star(spark, folder))
+
+
+def unmatched_date_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_date_rate(star(spark, folder).fact_orders)
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_keys(star(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(star(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(star(spark, folder))
+
+
+def check_type_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_type_limits(star(spark, folder))
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.row_count_audit(star(spark, folder).as_dict())
+
+
+def conform_fact_types(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conform_fact_types(star(spark, folder).fact_orders)
+
+
+def margin_ratio_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.margin_ratio_variants(star(spark, folder).fact_orders)
+
+
+def check_extract_header(spark: SparkSession, folder: str) -> DataFrame:
+    dictionary = spark.read.parquet(f"{folder}/{DICTIONARY_FILE}")
+    return quality.check_extract_header(spark, extract(spark, folder), dictionary)
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_shape(extract(spark, folder))
+
+
+def profile_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_schema(spark, extract(spark, folder))
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_nulls(extract(spark, folder))
+
+
+def profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_cardinality(extract(spark, folder))
+
+
+def approx_profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_profile_cardinality(extract(spark, folder))
+
+
+def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_describe(extract(spark, folder))
+
+
+def approx_profile_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_profile_quartiles(extract(spark, folder))
+
+
+def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_value_counts(extract(spark, folder))
+
+
+def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.select_by_type(extract(spark, folder))
+
+
+def preview_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.preview_extract(extract(spark, folder))
