@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplystar import model
-from supplystar.plans import profiling, quality, reports
+from supplystar.plans import delta, etl, profiling, quality, reports
 from supplystar.plans import star as star_plan
 from supplystar.plans.star import StarTables, build_star
+from supplystar.session import fresh_path
+from supplystar.sources import star_csv
 from supplystar.sources.extract import read_extract
+from supplystar.streaming import jobs as streams
 
 EXTRACT_FILE = "order_lines.parquet"
 DELTA_FILE = "order_lines_delta.parquet"
@@ -312,3 +315,77 @@ def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_extract(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.preview_extract(extract(spark, folder))
+
+
+# ---------------------------------------------------------------- runs, exports and the warehouse
+
+
+def run_star_etl(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Gated build of the star into ``target`` (a fresh folder under the shared folder by
+    default). Returns the gate rows; when a check fails nothing is written and the rows
+    say which check stopped the run."""
+    return etl.run_star_etl(spark, extract(spark, folder), target or fresh_path(spark, "star"), raise_on_failure=False)
+
+
+def notebook_build_and_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return etl.notebook_build_and_export(
+        spark, extract(spark, folder), target or fresh_path(spark, "notebook-export"), show=lambda name, rows: None
+    )
+
+
+def export_star_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return star_csv.export_star_csv(star(spark, folder), target or fresh_path(spark, "star-csv"))
+
+
+# ---------------------------------------------------------------- later deliveries
+
+
+def merge_delta_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return delta.merge_delta_fact(star(spark, folder).fact_orders, delta_extract(spark, folder))
+
+
+def merge_delta_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return delta.merge_delta_dim_customer(star(spark, folder).dim_customer, delta_extract(spark, folder))
+
+
+def extend_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    return delta.extend_dim_location(star(spark, folder).dim_location, delta_extract(spark, folder))
+
+
+def delta_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return delta.delta_change_summary(extract(spark, folder), delta_extract(spark, folder))
+
+
+def incremental_star_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the star from the extract into ``target``, then apply the later delivery to it."""
+    target = target or fresh_path(spark, "star")
+    etl.write_star(star(spark, folder), target)
+    return delta.incremental_star_refresh(spark, target, delta_extract(spark, folder))
+
+
+# ---------------------------------------------------------------- streams over the extract file
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_ingest_fact(spark: SparkSession, folder: str) -> DataFrame:
+    sink, cp = _stream_paths(spark, "stream-fact")
+    return streams.ingest_fact(spark, folder, sink, cp, file_glob=EXTRACT_FILE)
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    sink, cp = _stream_paths(spark, "stream-daily-sales")
+    return streams.daily_sales(spark, folder, sink, cp, file_glob=EXTRACT_FILE)
+
+
+def stream_late_rate_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    sink, cp = _stream_paths(spark, "stream-late-rate")
+    return streams.late_rate_by_market(spark, folder, sink, cp, file_glob=EXTRACT_FILE)
+
+
+def stream_dim_customer_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    sink, cp = _stream_paths(spark, "stream-customers")
+    return streams.customer_first_seen(spark, folder, sink, cp, file_glob=EXTRACT_FILE)

@@ -23,3 +23,9 @@ def first_appearance(df: DataFrame, cols: Sequence[str], order_col: str, first_c
     """Distinct tuples of ``cols`` (NULLs equal each other) with the position of each
     tuple's first row. A hash aggregation with a map-side partial step."""
     return df.groupBy(*cols).agg(F.min(order_col).alias(first_col))
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], order_col: str) -> DataFrame:
+    """One row per key: the attributes of the key's last row by ``order_col``."""
+    last = F.max_by(F.struct(*[F.col(a) for a in attrs]), F.col(order_col)).alias("_last")
+    return df.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{a}").alias(a) for a in attrs])

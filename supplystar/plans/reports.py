@@ -553,3 +553,72 @@ FROM (SELECT product_id, sum(sales) AS sales FROM fact WHERE product_id IS NOT N
 LEFT JOIN dim_product p ON t.product_id = p.product_id
 ORDER BY t.sales DESC NULLS LAST, t.product_id LIMIT 10
 """
+
+SLICE_FACT_SQL = STAR_SQL + """
+SELECT * EXCLUDE (fname, lname, segment, country, product_name, category_name, department_name, year, month),
+       year, category_name
+FROM star_view
+WHERE year IN (2016, 2017) AND market IN ('Europe', 'LATAM') AND shipping_mode IN ('Standard Class', 'First Class')
+"""
+
+_LATE_PCT = ("CASE WHEN count(DISTINCT order_id) > 0 THEN 100.0 * count(DISTINCT CASE WHEN late_delivery_risk = 1 "
+             "THEN order_id END) / count(DISTINCT order_id) END")
+
+REPORT_SALES_PAGE_SQL = STAR_SQL + """, sl AS (
+  SELECT * FROM star_view WHERE year IN (2016, 2017) AND market IN ('Europe', 'LATAM')
+)
+SELECT 'kpi' AS visual, CAST(NULL AS VARCHAR) AS label, 'total_sales' AS measure, sum(sales) AS value FROM sl
+UNION ALL SELECT 'kpi', NULL, 'total_profit', sum(order_profit) FROM sl
+UNION ALL SELECT 'kpi', NULL, 'margin_rate', CASE WHEN sum(sales) <> 0 THEN sum(order_profit) / sum(sales) END FROM sl
+UNION ALL SELECT 'sales_by_month', CASE WHEN year IS NOT NULL AND month IS NOT NULL THEN printf('%04d-%02d', year, month) END,
+                 'sales', sum(sales) FROM sl GROUP BY year, month
+UNION ALL SELECT 'by_segment', segment, 'sales', sum(sales) FROM sl GROUP BY segment
+UNION ALL SELECT 'by_segment', segment, 'profit', sum(order_profit) FROM sl GROUP BY segment
+UNION ALL SELECT 'by_category', category_name, 'sales', sum(sales) FROM sl GROUP BY category_name
+UNION ALL SELECT 'by_market', market, 'profit', sum(order_profit) FROM sl GROUP BY market
+"""
+
+REPORT_DELIVERY_PAGE_SQL = STAR_SQL + f""", sl AS (
+  SELECT * FROM star_view WHERE year IN (2017) AND shipping_mode IN ('Standard Class', 'Second Class')
+)
+SELECT 'kpi' AS visual, CAST(NULL AS VARCHAR) AS label, 'late_order_pct' AS measure, {_LATE_PCT} AS value FROM sl
+UNION ALL SELECT 'kpi', NULL, 'avg_delay_days', avg(delay_days) FROM sl
+UNION ALL SELECT 'kpi', NULL, 'avg_shipping_days', avg(days_shipping_real) FROM sl
+UNION ALL SELECT 'days_by_year', CAST(year AS VARCHAR), 'avg_real_days', avg(days_shipping_real) FROM sl GROUP BY year
+UNION ALL SELECT 'days_by_year', CAST(year AS VARCHAR), 'avg_sched_days', avg(days_shipping_sched) FROM sl GROUP BY year
+UNION ALL SELECT 'late_by_market', market, 'late_pct', {_LATE_PCT} FROM sl GROUP BY market
+UNION ALL SELECT 'late_by_mode', shipping_mode, 'late_pct', {_LATE_PCT} FROM sl GROUP BY shipping_mode
+UNION ALL SELECT 'orders_by_status', delivery_status, 'orders', count(DISTINCT order_id) FROM sl GROUP BY delivery_status
+"""
+
+_PER = "CASE WHEN count(DISTINCT {k}) > 0 THEN sum({m}) / count(DISTINCT {k}) END"
+
+REPORT_CUSTOMERS_PAGE_SQL = STAR_SQL + f""", sl AS (
+  SELECT * FROM star_view WHERE year IN (2016) AND segment IN ('Consumer', 'Corporate')
+)
+SELECT 'kpi' AS visual, CAST(NULL AS VARCHAR) AS label, 'customer_count' AS measure,
+       CAST(count(DISTINCT customer_id) AS DOUBLE) AS value FROM sl
+UNION ALL SELECT 'kpi', NULL, 'sales_per_customer', {_PER.format(k='customer_id', m='sales')} FROM sl
+UNION ALL SELECT 'kpi', NULL, 'profit_per_customer', {_PER.format(k='customer_id', m='order_profit')} FROM sl
+UNION ALL SELECT 'by_segment', segment, 'sales', sum(sales) FROM sl GROUP BY segment
+UNION ALL SELECT 'by_segment', segment, 'profit', sum(order_profit) FROM sl GROUP BY segment
+UNION ALL SELECT 'by_country', country, 'sales', sum(sales) FROM sl GROUP BY country
+UNION ALL SELECT 'top_customers', CAST(customer_id AS VARCHAR), 'sales', s FROM (
+  SELECT customer_id, sum(sales) AS s FROM sl WHERE customer_id IS NOT NULL GROUP BY customer_id
+  ORDER BY s DESC NULLS LAST, customer_id LIMIT 10)
+"""
+
+REPORT_PRODUCTS_PAGE_SQL = STAR_SQL + f""", sl AS (
+  SELECT * FROM star_view WHERE year IN (2017) AND department_name IN ('Trail & Camp', 'Gadgets')
+)
+SELECT 'kpi' AS visual, CAST(NULL AS VARCHAR) AS label, 'product_count' AS measure,
+       CAST(count(DISTINCT product_id) AS DOUBLE) AS value FROM sl
+UNION ALL SELECT 'kpi', NULL, 'sales_per_product', {_PER.format(k='product_id', m='sales')} FROM sl
+UNION ALL SELECT 'kpi', NULL, 'profit_per_product', {_PER.format(k='product_id', m='order_profit')} FROM sl
+UNION ALL SELECT 'by_category', category_name, 'sales', sum(sales) FROM sl GROUP BY category_name
+UNION ALL SELECT 'by_category', category_name, 'profit', sum(order_profit) FROM sl GROUP BY category_name
+UNION ALL SELECT 'by_department', department_name, 'sales', sum(sales) FROM sl GROUP BY department_name
+UNION ALL SELECT 'top_products', CAST(product_id AS VARCHAR), 'sales', s FROM (
+  SELECT product_id, sum(sales) AS s FROM sl WHERE product_id IS NOT NULL GROUP BY product_id
+  ORDER BY s DESC NULLS LAST, product_id LIMIT 10)
+"""

@@ -188,15 +188,12 @@ _PARSE = (
     "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 )
 
-STAR_SQL = f"""
-WITH stg AS (
-  SELECT * EXCLUDE (product_description, order_zipcode, customer_email, customer_password),
+# The staging projection and the fact mapping, reused for a later delivery.
+STAGE_SELECT = f"""SELECT * EXCLUDE (product_description, order_zipcode, customer_email, customer_password),
          {_PARSE.format(c='order_date_dateorders')} AS order_date,
-         {_PARSE.format(c='shipping_date_dateorders')} AS shipping_date
-  FROM order_lines
-),
-fact AS (
-  SELECT order_item_id, order_id, order_customer_id AS customer_id, product_card_id AS product_id,
+         {_PARSE.format(c='shipping_date_dateorders')} AS shipping_date"""
+
+FACT_SELECT = """SELECT order_item_id, order_id, order_customer_id AS customer_id, product_card_id AS product_id,
          CAST(CAST(order_date AS DATE) AS TIMESTAMP) AS order_date, shipping_date,
          order_city, order_region, market, shipping_mode, delivery_status, late_delivery_risk,
          order_item_quantity AS quantity, order_item_product_price AS unit_price,
@@ -206,7 +203,15 @@ fact AS (
          days_for_shipment_scheduled AS days_shipping_sched,
          CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS INTEGER) AS date_id,
          CAST(days_for_shipping_real - days_for_shipment_scheduled AS INTEGER) AS delay_days,
-         CASE WHEN sales <> 0 THEN order_profit_per_order / sales END AS margin_ratio
+         CASE WHEN sales <> 0 THEN order_profit_per_order / sales END AS margin_ratio"""
+
+STAR_SQL = f"""
+WITH stg AS (
+  {STAGE_SELECT}
+  FROM order_lines
+),
+fact AS (
+  {FACT_SELECT}
   FROM stg
 ),
 dim_customer AS (
@@ -266,23 +271,9 @@ FROM (SELECT customer_country, customer_city, order_city, order_region, market,
       FROM stg GROUP BY ALL)
 """
 
-ATTACH_SURROGATE_KEYS_SQL = STAR_SQL + """
-SELECT f.* EXCLUDE (source_row, latitude, longitude), l.location_id, s.shipping_id
-FROM (
-  SELECT s.source_row, s.order_item_id, s.order_id, s.order_customer_id AS customer_id,
-         s.product_card_id AS product_id, CAST(CAST(s.order_date AS DATE) AS TIMESTAMP) AS order_date,
-         s.shipping_date, s.order_city, s.order_region, s.market, s.shipping_mode, s.delivery_status,
-         s.late_delivery_risk, s.order_item_quantity AS quantity, s.order_item_product_price AS unit_price,
-         s.order_item_discount AS discount_amount, s.order_item_discount_rate AS discount_rate,
-         s.order_item_total AS line_total, s.sales, s.benefit_per_order AS order_benefit,
-         s.order_profit_per_order AS order_profit, s.days_for_shipping_real AS days_shipping_real,
-         s.days_for_shipment_scheduled AS days_shipping_sched,
-         CAST(year(s.order_date) * 10000 + month(s.order_date) * 100 + day(s.order_date) AS INTEGER) AS date_id,
-         CAST(s.days_for_shipping_real - s.days_for_shipment_scheduled AS INTEGER) AS delay_days,
-         CASE WHEN s.sales <> 0 THEN s.order_profit_per_order / s.sales END AS margin_ratio,
-         s.latitude, s.longitude
-  FROM stg s
-) f
+ATTACH_SURROGATE_KEYS_SQL = STAR_SQL + f"""
+SELECT f.* EXCLUDE (latitude, longitude), l.location_id, s.shipping_id
+FROM ({FACT_SELECT}, latitude, longitude FROM stg) f
 LEFT JOIN dim_location l
   ON f.order_city IS NOT DISTINCT FROM l.order_city AND f.order_region IS NOT DISTINCT FROM l.order_region
  AND f.market IS NOT DISTINCT FROM l.market AND f.latitude IS NOT DISTINCT FROM l.latitude

@@ -53,7 +53,13 @@ def read_extract_csv(
         .option("emptyValue", "")
         .csv(path)
     )
-    typed = raw.select(*[F.col(n).cast(declared[n]).alias(n) for n in names])
+    def typed_col(n: str):
+        text = F.col(n)
+        if declared[n] == "string":
+            return F.when(text != "", text).alias(n)
+        return text.cast(declared[n]).alias(n)
+
+    typed = raw.select(*[typed_col(n) for n in names])
     if model.ORDER_COLUMN not in names:
         typed = _number_lines(raw, typed)
     return typed.select(*[F.col(n) for n, _ in model.EXTRACT_COLUMNS if n in typed.columns])
