@@ -52,29 +52,60 @@ def _rank(rows: DataFrame, measure: str, n: int) -> DataFrame:
     )
 
 
-def _as_value(df: DataFrame, c: str) -> Column:
-    """A column's values as comparable text: doubles by value (-0.0 is 0.0), text exact."""
-    col = F.col(c)
-    if df.schema[c].dataType.simpleString() in ("double", "float"):
-        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-    return col.cast("string")
+def _kind(df: DataFrame, c: str) -> str:
+    t = df.schema[c].dataType.simpleString()
+    if t in ("double", "float"):
+        return "d"
+    if t in ("int", "bigint", "smallint", "tinyint"):
+        return "l"
+    return "s"
+
+
+def long_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, s, d, l) for every non-null cell of ``columns``, the value kept in its
+    own type (text, double or integer; the other two NULL). One ``unpivot`` (an Expand
+    inside generated code) per type group; doubles compare by value (-0.0 is 0.0)."""
+    groups: dict[str, list[str]] = {"s": [], "d": [], "l": []}
+    for c in columns:
+        groups[_kind(df, c)].append(c)
+    slots = {"s": "string", "d": "double", "l": "long"}
+    parts = []
+    for kind, cols in groups.items():
+        if not cols:
+            continue
+        cast = [F.col(c).cast(slots[kind]).alias(c) for c in cols]
+        u = df.select(*cast).unpivot([], cols, "column_name", "_v").where(F.col("_v").isNotNull())
+        value = F.when(F.col("_v") == 0, F.lit(0.0)).otherwise(F.col("_v")) if kind == "d" else F.col("_v")
+        parts.append(u.select(
+            "column_name",
+            *[(value if k == kind else F.lit(None)).cast(t).alias(k) for k, t in slots.items()],
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every non-null cell of ``columns``: a wide-to-long unpivot."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_value(df, c).alias("value")) for c in columns])
+    """(column_name, value) for every non-null cell, the value as text."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
     return df.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
 
 
+def _with_all_columns(df: DataFrame, found: DataFrame, columns: Sequence[str], measure: str, zero) -> DataFrame:
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce(measure, F.lit(zero)).alias(measure)
+    )
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact distinct non-null values per column: unpivot, then two hash aggregations
     (per (column, value), then per column); each partial step dedups before the shuffle."""
-    pairs = long_values(df, columns).distinct()
-    found = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(found, "column_name", "left").select(
-        "column_name", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")
+    pairs = long_cells(df, columns).distinct()
+    found = pairs.groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("distinct_values"))
+    return _with_all_columns(df, found, columns, "distinct_values", 0).withColumn(
+        "distinct_values", F.col("distinct_values").cast("long")
     )
 
 
@@ -85,12 +116,13 @@ def profile_cardinality(df: DataFrame, columns: Sequence[str], n: int = 15) -> D
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
     """Estimated distinct non-null values per column: one HyperLogLog++ sketch per column
-    in a single pass, with fixed memory whatever the data size."""
-    agg = df.agg(*[
-        F.approx_count_distinct(_as_value(df, c), rsd).cast("double").alias(f"distinct_estimate_{i}")
-        for i, c in enumerate(columns)
-    ])
-    return _rows(agg, columns, {"distinct_estimate": "double"})
+    over the unpivoted cells, each cell reduced to a 64-bit hash of its typed value. Each
+    task merges its rows into one fixed-size sketch per column before the shuffle."""
+    cells = long_cells(df, columns)
+    est = cells.groupBy("column_name").agg(
+        F.approx_count_distinct(F.xxhash64("s", "d", "l"), rsd).cast("double").alias("distinct_estimate")
+    )
+    return _with_all_columns(df, est, columns, "distinct_estimate", 0.0)
 
 
 def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
@@ -107,53 +139,50 @@ def text_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[st
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and (wanted is None or f.name in wanted)]
 
 
+def numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value double) for every cell of numeric ``columns``, NULLs kept."""
+    cast = [F.col(c).cast("double").alias(c) for c in columns]
+    return df.select(*cast).unpivot([], list(columns), "column_name", "value")
+
+
 def profile_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, min, interpolated quartiles, max.
 
-    Quartiles are exact: ``percentile`` interpolates between order statistics at
-    position p(n-1). Its buffer holds each distinct value once, so for very large
-    high-cardinality columns use ``approx_quartiles``.
+    Quartiles are exact, interpolated between order statistics at position p(n-1)
+    (``percentile``). Its buffer keeps each distinct value of a column once, so for
+    large high-cardinality columns use ``approx_quartiles``.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs += [
-            F.count(x).alias(f"count_{i}"), F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"stddev_{i}"),
-            F.min(x).alias(f"min_{i}"), q.alias(f"_q_{i}"), F.max(x).alias(f"max_{i}"),
-        ]
-    agg = df.agg(*aggs)
-    agg = agg.select(
-        "*",
-        *[F.col(f"_q_{i}")[j].alias(f"{name}_{i}") for i in range(len(columns))
-          for j, name in enumerate(["q25", "q50", "q75"])],
+    cells = numeric_cells(df, columns)
+    x = F.col("value")
+    q = F.percentile(x, [0.25, 0.5, 0.75])
+    stats = cells.groupBy("column_name").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+        F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"),
+    )
+    return stats.select(
+        "column_name", "count", "mean", "stddev", "min",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
     )
-    fields = {"count": "bigint", "mean": "double", "stddev": "double", "min": "double",
-              "q25": "double", "q50": "double", "q75": "double", "max": "double"}
-    return _rows(agg, columns, fields)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Per numeric column: exact count and approximate quartiles (values of the column
     whose rank is within 1/accuracy of the target), in fixed memory per column."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"count_{i}"), F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"_q_{i}")]
-    agg = df.agg(*aggs)
-    agg = agg.select(
-        "*",
-        *[F.col(f"_q_{i}")[j].alias(f"{name}_{i}") for i in range(len(columns))
-          for j, name in enumerate(["q25", "q50", "q75"])],
+    cells = numeric_cells(df, columns)
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    stats = cells.groupBy("column_name").agg(F.count("value").alias("count"), q.alias("_q"))
+    return stats.select(
+        "column_name", "count", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
-    return _rows(agg, columns, {"count": "bigint", "q25": "double", "q50": "double", "q75": "double"})
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], n: int = 10) -> DataFrame:
     """For each column, its n most frequent non-null values (ties by value), ranked 1..n.
     The per-column limit is applied before the final ranking (WindowGroupLimit)."""
     present = [c for c in columns if c in df.columns and isinstance(df.schema[c].dataType, StringType)]
-    counts = long_values(df, present).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = long_cells(df, present).groupBy("column_name", F.col("s").alias("value")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).select(
         "column_name", "rank", "value", "count"
