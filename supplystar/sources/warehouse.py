@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supplystar import model
 from supplystar.plans import quality
 from supplystar.plans.star import StarTables
+from supplystar.sources import star_csv
 
 
 CHECK_SCHEMA = "check string, table_name string, violations bigint, passed boolean, column_name string"
@@ -50,11 +51,12 @@ def read_positional(spark: SparkSession, path: str, table: model.StarTable) -> D
         .option("mode", "FAILFAST")
         .option("escape", '"')
         .option("nullValue", "")
+        .option("emptyValue", star_csv.EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    return raw.select(*[F.col(n).cast(t).alias(n) for n, t in table.columns])
+    return raw.select(*[star_csv.typed_text(n, t) for n, t in table.columns])
 
 
 def _check_header_width(spark: SparkSession, path: str, table: model.StarTable) -> None:
