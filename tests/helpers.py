@@ -81,3 +81,8 @@ def compare_with_sql(df, folder: str, sql: str, rel: float = 1e-9):
     cols, duck = duck_rows(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], f"{df.columns} != {cols}"
     assert_same_rows([tuple(r) for r in df.collect()], duck, rel, df.columns)
+
+
+def sorted_rows(df) -> list[tuple]:
+    """A DataFrame's rows in a stable order that tolerates NULLs."""
+    return sorted((tuple(r) for r in df.collect()), key=_key)

@@ -1,6 +1,7 @@
 """Each check catches the fault planted for it, and a failed run or load writes nothing."""
 
 import pytest
+from helpers import sorted_rows
 from fixtures import EDGE_ROWS, make_extract
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def test_repeated_calendar_day_breaks_row_parity(spark):
 def test_calendar_lookup_equals_computed_key(spark):
     star = build_star(make_extract(spark, EDGE_ROWS))
     looked_up = build_fact_orders(star.staging, calendar=star.dim_time)
-    assert sorted(looked_up.collect()) == sorted(star.fact_orders.collect())
+    assert sorted_rows(looked_up) == sorted_rows(star.fact_orders)
 
 
 def test_order_customer_without_customer_is_caught(spark):
@@ -92,19 +93,19 @@ def test_empty_input_builds_empty_tables_and_passes(spark):
 def test_failed_gate_writes_nothing(spark, scratch_dir):
     good = make_extract(spark, EDGE_ROWS)
     etl.run_star_etl(spark, good, scratch_dir)
-    before = sorted(spark.read.parquet(f"{scratch_dir}/fact_orders").collect())
+    before = sorted_rows(spark.read.parquet(f"{scratch_dir}/fact_orders"))
     bad = make_extract(spark, changed(EDGE_ROWS, 0, order_customer_id=None, order_item_id=99))
     with pytest.raises(etl.GateFailed):
         etl.run_star_etl(spark, bad, scratch_dir)
-    assert sorted(spark.read.parquet(f"{scratch_dir}/fact_orders").collect()) == before
+    assert sorted_rows(spark.read.parquet(f"{scratch_dir}/fact_orders")) == before
 
 
 def test_rerun_replaces_and_never_appends(spark, scratch_dir):
     extract = make_extract(spark, EDGE_ROWS)
     etl.run_star_etl(spark, extract, scratch_dir)
-    first = {t: sorted(spark.read.parquet(f"{scratch_dir}/{t}").collect()) for t in star_csv_names()}
+    first = {t: sorted_rows(spark.read.parquet(f"{scratch_dir}/{t}")) for t in star_csv_names()}
     etl.run_star_etl(spark, extract, scratch_dir)
-    second = {t: sorted(spark.read.parquet(f"{scratch_dir}/{t}").collect()) for t in star_csv_names()}
+    second = {t: sorted_rows(spark.read.parquet(f"{scratch_dir}/{t}")) for t in star_csv_names()}
     assert first == second
 
 
@@ -124,9 +125,9 @@ def test_load_twice_equals_load_once(spark, scratch_dir):
     star_csv.export_star_csv(star, f"{scratch_dir}/export").collect()
     checks = warehouse.warehouse_load(spark, f"{scratch_dir}/export", "dw_twice", f"{scratch_dir}/dw")
     assert all(r.passed for r in checks.collect())
-    once = {t: sorted(spark.table(f"dw_twice.{t}").collect()) for t in star_csv_names()}
+    once = {t: sorted_rows(spark.table(f"dw_twice.{t}")) for t in star_csv_names()}
     warehouse.warehouse_load(spark, f"{scratch_dir}/export", "dw_twice", f"{scratch_dir}/dw")
-    twice = {t: sorted(spark.table(f"dw_twice.{t}").collect()) for t in star_csv_names()}
+    twice = {t: sorted_rows(spark.table(f"dw_twice.{t}")) for t in star_csv_names()}
     assert once == twice
     assert len(once["fact_orders"]) == 5
     assert str(spark.table("dw_twice.fact_orders").schema["sales"].dataType) == "DecimalType(12,2)"
@@ -136,12 +137,12 @@ def test_rejected_load_changes_no_table(spark, scratch_dir):
     good = build_star(make_extract(spark, EDGE_ROWS))
     star_csv.export_star_csv(good, f"{scratch_dir}/good").collect()
     warehouse.warehouse_load(spark, f"{scratch_dir}/good", "dw_reject", f"{scratch_dir}/dw")
-    before = sorted(spark.table("dw_reject.fact_orders").collect())
+    before = sorted_rows(spark.table("dw_reject.fact_orders"))
     bad = build_star(make_extract(spark, changed(EDGE_ROWS, 0, order_city="z" * 101)))
     star_csv.export_star_csv(bad, f"{scratch_dir}/bad").collect()
     with pytest.raises(warehouse.LoadRejected):
         warehouse.warehouse_load(spark, f"{scratch_dir}/bad", "dw_reject", f"{scratch_dir}/dw")
-    assert sorted(spark.table("dw_reject.fact_orders").collect()) == before
+    assert sorted_rows(spark.table("dw_reject.fact_orders")) == before
 
 
 def test_star_tables_round_trip_through_csv(spark, scratch_dir):
@@ -150,5 +151,5 @@ def test_star_tables_round_trip_through_csv(spark, scratch_dir):
     assert counts["fact_orders"] == 5
     back = star_csv.read_star_exports(spark, scratch_dir)
     for name, df in star.as_dict().items():
-        assert sorted(getattr(back, name).collect()) == sorted(df.collect()), name
+        assert sorted_rows(getattr(back, name)) == sorted_rows(df), name
     assert isinstance(back, StarTables)
