@@ -9,9 +9,9 @@ from supplystar import model
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The stored extract (Parquet) with its declared column types, bound by name."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in model.EXTRACT_COLUMNS])
+    """The stored extract (Parquet) with its declared column types, bound by name. The
+    schema is given, so opening the table needs no job to read file footers."""
+    return spark.read.schema(model.EXTRACT_SCHEMA_DDL).parquet(path)
 
 
 def read_extract_csv(
