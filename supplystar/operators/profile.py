@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from supplystar.operators.quantiles import exact_quantiles
+
 NUMERIC_SIMPLE = ("int", "bigint", "double", "smallint", "tinyint", "float")
 
 
@@ -148,20 +150,21 @@ def numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, min, interpolated quartiles, max.
 
-    Quartiles are exact, interpolated between order statistics at position p(n-1)
-    (``percentile``). Its buffer keeps each distinct value of a column once, so for
-    large high-cardinality columns use ``approx_quartiles``.
+    Quartiles are exact, interpolated between the order statistics around position
+    p(n-1), and computed without gathering a column into one task (``exact_quantiles``).
     """
     cells = numeric_cells(df, columns)
     x = F.col("value")
-    q = F.percentile(x, [0.25, 0.5, 0.75])
     stats = cells.groupBy("column_name").agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
-        F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"),
+        F.min(x).alias("min"), F.max(x).alias("max"),
     )
-    return stats.select(
-        "column_name", "count", "mean", "stddev", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+    q = exact_quantiles(cells, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+          for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]]
+    )
+    return stats.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max"
     )
 
 
