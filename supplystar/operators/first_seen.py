@@ -12,11 +12,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], order_c
     """One row per key: the attributes of the key's first row by ``order_col``, whole,
     NULLs included. NULL keys form one group.
 
-    Planned as a partial aggregation before the shuffle, so a key that holds a third
-    of all rows is reduced to one row per input partition before it moves.
+    ``order_col`` is unique, so one ``min_by`` per attribute takes every attribute from
+    the same row, and a query that reads only some attributes computes (and scans) only
+    those. Planned as a partial aggregation before the shuffle, so a key that holds a
+    third of all rows is reduced to one row per input partition before it moves.
     """
-    first = F.min_by(F.struct(*[F.col(a) for a in attrs]), F.col(order_col)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{a}").alias(a) for a in attrs])
+    order = F.col(order_col)
+    return df.groupBy(*keys).agg(*[F.min_by(F.col(a), order).alias(a) for a in attrs])
 
 
 def first_appearance(df: DataFrame, cols: Sequence[str], order_col: str, first_col: str = "first_row") -> DataFrame:
@@ -27,5 +29,5 @@ def first_appearance(df: DataFrame, cols: Sequence[str], order_col: str, first_c
 
 def keep_last(df: DataFrame, keys: Sequence[str], attrs: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the attributes of the key's last row by ``order_col``."""
-    last = F.max_by(F.struct(*[F.col(a) for a in attrs]), F.col(order_col)).alias("_last")
-    return df.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{a}").alias(a) for a in attrs])
+    order = F.col(order_col)
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(a), order).alias(a) for a in attrs])
