@@ -352,6 +352,14 @@ def extend_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     return delta.extend_dim_location(star(spark, folder).dim_location, delta_extract(spark, folder))
 
 
+def merge_delta_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    return delta.merge_delta_dim_product(star(spark, folder).dim_product, delta_extract(spark, folder))
+
+
+def extend_dim_shipping(spark: SparkSession, folder: str) -> DataFrame:
+    return delta.extend_dim_shipping(star(spark, folder).dim_shipping, delta_extract(spark, folder))
+
+
 def delta_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return delta.delta_change_summary(extract(spark, folder), delta_extract(spark, folder))
 

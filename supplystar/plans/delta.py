@@ -227,3 +227,24 @@ UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location) + (SELECT c
 UNION ALL SELECT 'dim_shipping', (SELECT count(*) FROM dim_shipping) + (SELECT count(*) FROM new_shipping)
 UNION ALL SELECT 'fact_orders', count(*) FROM merged_fact
 """
+
+MERGE_DELTA_DIM_PRODUCT_SQL = _DELTA_SQL + """
+SELECT * FROM dim_product
+UNION ALL
+SELECT product_card_id, product_name, category_id, category_name, department_id, department_name,
+       product_category_id, product_price
+FROM (SELECT *, row_number() OVER (PARTITION BY product_card_id ORDER BY source_row) AS rn FROM dstg) d
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id IS NOT DISTINCT FROM d.product_card_id)
+"""
+
+EXTEND_DIM_SHIPPING_SQL = _DELTA_SQL + """
+SELECT * FROM dim_shipping
+UNION ALL
+SELECT CAST((SELECT coalesce(max(shipping_id), 0) FROM dim_shipping) + row_number() OVER (ORDER BY first_row) AS BIGINT),
+       shipping_mode, delivery_status, late_delivery_risk
+FROM (SELECT shipping_mode, delivery_status, late_delivery_risk, min(source_row) AS first_row FROM dstg GROUP BY ALL) n
+WHERE NOT EXISTS (
+  SELECT 1 FROM dim_shipping s
+  WHERE s.shipping_mode IS NOT DISTINCT FROM n.shipping_mode AND s.delivery_status IS NOT DISTINCT FROM n.delivery_status
+    AND s.late_delivery_risk IS NOT DISTINCT FROM n.late_delivery_risk)
+"""
