@@ -12,27 +12,24 @@ US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i).cast("int")
-
-
 def parse_event_time(text: Column | str) -> Column:
     """Zoneless timestamp from the extract's time text; NULL when it does not parse.
 
-    The fields are taken apart by pattern and rebuilt with ``try_make_timestamp_ntz``,
-    so the result never depends on the session time zone (no daylight-saving shifts)
-    and an impossible date gives NULL instead of an error.
+    The text is matched against the two layouts, split into its numeric fields and
+    rebuilt with ``try_make_timestamp_ntz``, so the result never depends on the session
+    time zone (no daylight-saving shifts) and an impossible date gives NULL instead of an
+    error. Only the matching layout's split is evaluated.
     """
     c = F.col(text) if isinstance(text, str) else text
-    us = F.try_make_timestamp_ntz(
-        _part(c, US_TIME, 3), _part(c, US_TIME, 1), _part(c, US_TIME, 2),
-        _part(c, US_TIME, 4), _part(c, US_TIME, 5), F.lit(0),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(c, ISO_TIME, 1), _part(c, ISO_TIME, 2), _part(c, ISO_TIME, 3),
-        _part(c, ISO_TIME, 4), _part(c, ISO_TIME, 5), _part(c, ISO_TIME, 6),
-    )
-    return F.when(c.rlike(US_TIME), us).when(c.rlike(ISO_TIME), iso)
+    us = F.split(c, "[/ :]")
+    iso = F.split(c, "[- :]")
+
+    def num(parts: Column, i: int) -> Column:
+        return parts.getItem(i).cast("int")
+
+    from_us = F.try_make_timestamp_ntz(num(us, 2), num(us, 0), num(us, 1), num(us, 3), num(us, 4), F.lit(0))
+    from_iso = F.try_make_timestamp_ntz(num(iso, 0), num(iso, 1), num(iso, 2), num(iso, 3), num(iso, 4), num(iso, 5))
+    return F.when(c.rlike(US_TIME), from_us).when(c.rlike(ISO_TIME), from_iso)
 
 
 def day_start(ts: Column | str) -> Column:

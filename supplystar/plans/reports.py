@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from supplystar import model
 from supplystar.functions import full_name, ratio
 from supplystar.operators.ranking import top_k
-from supplystar.plans.star import STAR_SQL, StarTables
+from supplystar.session import shared_folder
+from supplystar.plans.star import STAR_SQL, StarTables, with_calendar
 
 CUSTOMER_ATTRS = [n for n in model.DIM_CUSTOMER.names if n != "customer_id"]
 PRODUCT_ATTRS = [n for n in model.DIM_PRODUCT.names if n != "product_id"]
@@ -47,9 +48,7 @@ def star_view(star: StarTables, attrs: Sequence[str] = ()) -> DataFrame:
     if want_p:
         dim = star.dim_product.where(F.col("product_id").isNotNull())
         fact = fact.join(dim.select("product_id", *want_p), "product_id", "left")
-    if want_t:
-        fact = fact.join(star.dim_time.select("date_id", *want_t), "date_id", "left")
-    return fact
+    return with_calendar(star, fact, want_t)
 
 
 def apply_filters(df: DataFrame, filters: Filters | None) -> DataFrame:
@@ -106,11 +105,11 @@ def by_dimension(star: StarTables, key: str, dim: DataFrame, attrs: Sequence[str
     return regroup(per_key.join(d, key, "left"), attrs)
 
 
-def order_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: orders (distinct non-null order_id), late orders, lines, and the sums
-    behind mean delay and mean shipping days."""
+def order_partials(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per (keys, order): late flag, lines and the sums behind mean delay and shipping
+    days. Every figure of ``order_counts`` can be regrouped from these rows."""
     late = F.when(F.col("late_delivery_risk") == 1, 1).otherwise(0)
-    per_order = df.groupBy(*keys, "order_id").agg(
+    return df.groupBy(*keys, "order_id").agg(
         F.max(late).alias("_late"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum("delay_days").alias("_delay_sum"),
@@ -120,8 +119,20 @@ def order_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("days_shipping_sched").alias("_sched_sum"),
         F.count("days_shipping_sched").alias("_sched_n"),
     )
+
+
+def counts_from_partials(partials: DataFrame, keys: Sequence[str], finer: bool = False) -> DataFrame:
+    """Orders (distinct non-null order_id), late orders, lines and mean delays per group.
+    With ``finer`` the partials are keyed more finely than ``keys`` and are first merged
+    per (keys, order)."""
+    if finer:
+        partials = partials.groupBy(*keys, "order_id").agg(
+            F.max("_late").alias("_late"),
+            *[F.sum(c).alias(c) for c in ["_lines", "_delay_sum", "_delay_n", "_real_sum", "_real_n",
+                                          "_sched_sum", "_sched_n"]],
+        )
     counted = F.col("order_id").isNotNull()
-    return per_order.groupBy(*keys).agg(
+    return partials.groupBy(*keys).agg(
         F.count("order_id").alias("orders"),
         F.sum(F.when(counted, F.col("_late")).otherwise(0)).cast("long").alias("late_orders"),
         F.sum("_lines").cast("long").alias("lines"),
@@ -131,6 +142,12 @@ def order_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def order_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: orders (distinct non-null order_id), late orders, lines, and the sums
+    behind mean delay and mean shipping days."""
+    return counts_from_partials(order_partials(df, keys), keys)
+
+
 def late_pct(late: Column | str = "late_orders", orders: Column | str = "orders") -> Column:
     late = F.col(late) if isinstance(late, str) else late
     return ratio(late * F.lit(100.0), orders)
@@ -180,16 +197,20 @@ def product_kpis(star: StarTables) -> DataFrame:
 # ---------------------------------------------------------------- breakdowns
 
 
+def by_calendar(star: StarTables, attrs: Sequence[str]) -> DataFrame:
+    """Partial measures per calendar attribute: sum per day key, add the day's attributes, regroup."""
+    per_day = line_sums(star.fact_orders, ["date_id"])
+    return regroup(with_calendar(star, per_day, list(attrs)), attrs)
+
+
 def sales_by_month(star: StarTables) -> DataFrame:
     """Revenue per order year and month; undated lines form the (NULL, NULL) row."""
-    g = by_dimension(star, "date_id", star.dim_time, ["year", "month"])
-    return g.select("year", "month", "sales")
+    return by_calendar(star, ["year", "month"]).select("year", "month", "sales")
 
 
 def sales_seasonality(star: StarTables) -> DataFrame:
     """Revenue per calendar month across years; undated lines form the NULL row."""
-    g = by_dimension(star, "date_id", star.dim_time, ["month"])
-    return g.select("month", "sales")
+    return by_calendar(star, ["month"]).select("month", "sales")
 
 
 def shipping_days_by_year(star: StarTables) -> DataFrame:
@@ -198,8 +219,7 @@ def shipping_days_by_year(star: StarTables) -> DataFrame:
         F.sum("days_shipping_real").alias("_rs"), F.count("days_shipping_real").alias("_rn"),
         F.sum("days_shipping_sched").alias("_ss"), F.count("days_shipping_sched").alias("_sn"),
     )
-    cal = star.dim_time.select("date_id", "year")
-    g = per_day.join(cal, "date_id", "left").groupBy("year").agg(
+    g = with_calendar(star, per_day, ["year"]).groupBy("year").agg(
         ratio(F.sum("_rs"), F.sum("_rn")).alias("avg_real_days"),
         ratio(F.sum("_ss"), F.sum("_sn")).alias("avg_sched_days"),
     )
@@ -343,6 +363,17 @@ def top_products(star: StarTables, k: int = 10, lines: DataFrame | None = None)
 LONG_SCHEMA = ["visual", "label", "measure", "value"]
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a page's partial aggregate once in the shared checkpoint folder.
+
+    Each chart prunes the columns it needs, so without this every chart would plan its
+    own copy of the aggregate and re-read the lines. The partial aggregate is small
+    (one row per order, customer or product and chart key) and written once.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _long(df: DataFrame, visual: str, label: Column | None, measures: Sequence[str]) -> DataFrame:
     """One row per (group, measure) in the (visual, label, measure, value) layout."""
     lab = label if label is not None else F.lit(None).cast("string")
@@ -364,7 +395,7 @@ def report_sales_page(star: StarTables, filters: Filters | None = None) -> DataF
     by segment, revenue by category, profit by market; all over the filtered lines."""
     lines = slice_fact(star, filters, extra=["year", "month", "segment", "category_name"])
     # One aggregation at the finest grain the page needs, re-summed for each chart.
-    cube = line_sums(lines, ["year", "month", "segment", "category_name", "market"])
+    cube = shared(line_sums(lines, ["year", "month", "segment", "category_name", "market"]))
     kpi = cube.agg(F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit")).withColumn(
         "margin_rate", ratio("total_profit", "total_sales")
     )
@@ -385,13 +416,16 @@ def report_delivery_page(star: StarTables, filters: Filters | None = None) -> Da
     """Delivery page: late-order share, mean delay and shipping days; shipping days by
     year, late share by market and by mode, orders by delivery status."""
     lines = slice_fact(star, filters, extra=["year"])
-    kpi = order_counts(lines, []).select(
+    # Per-order partials at the finest grain the page needs, computed once; every chart
+    # regroups them.
+    parts = shared(order_partials(lines, ["year", "market", "shipping_mode", "delivery_status"]))
+    kpi = counts_from_partials(parts, [], finer=True).select(
         late_pct().alias("late_order_pct"), "avg_delay_days", F.col("avg_real_days").alias("avg_shipping_days")
     )
-    by_year = order_counts(lines, ["year"])
-    by_market = order_counts(lines, ["market"]).withColumn("late_pct", late_pct())
-    by_mode = order_counts(lines, ["shipping_mode"]).withColumn("late_pct", late_pct())
-    by_status = order_counts(lines, ["delivery_status"])
+    by_year = counts_from_partials(parts, ["year"], finer=True)
+    by_market = counts_from_partials(parts, ["market"], finer=True).withColumn("late_pct", late_pct())
+    by_mode = counts_from_partials(parts, ["shipping_mode"], finer=True).withColumn("late_pct", late_pct())
+    by_status = counts_from_partials(parts, ["delivery_status"], finer=True)
     return _union([
         _long(kpi, "kpi", None, ["late_order_pct", "avg_delay_days", "avg_shipping_days"]),
         _long(by_year, "days_by_year", F.col("year"), ["avg_real_days", "avg_sched_days"]),
@@ -405,9 +439,9 @@ def report_customers_page(star: StarTables, filters: Filters | None = None, k: i
     """Customer page: buying customers and per-customer averages; revenue and profit by
     segment, revenue by country, the top k customers by revenue."""
     lines = slice_fact(star, filters, extra=["segment", "country"])
-    per_customer = lines.groupBy("customer_id", "segment", "country").agg(
+    per_customer = shared(lines.groupBy("customer_id", "segment", "country").agg(
         _sum("sales").alias("sales"), _sum("order_profit").alias("profit")
-    )
+    ))
     kpi = per_customer.agg(
         F.count("customer_id").alias("customer_count"), F.sum("sales").alias("_s"), F.sum("profit").alias("_p")
     ).select(
@@ -433,9 +467,9 @@ def report_products_page(star: StarTables, filters: Filters | None = None, k: in
     """Product page: products sold and per-product averages; revenue and profit by
     category, revenue by department, the top k products by revenue."""
     lines = slice_fact(star, filters, extra=["category_name", "department_name"])
-    per_product = lines.groupBy("product_id", "category_name", "department_name").agg(
+    per_product = shared(lines.groupBy("product_id", "category_name", "department_name").agg(
         _sum("sales").alias("sales"), _sum("order_profit").alias("profit")
-    )
+    ))
     kpi = per_product.agg(
         F.count("product_id").alias("product_count"), F.sum("sales").alias("_s"), F.sum("profit").alias("_p")
     ).select(

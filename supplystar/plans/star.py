@@ -140,6 +140,9 @@ class StarTables:
     dim_shipping: DataFrame
     fact_orders: DataFrame
     staging: DataFrame | None = None
+    # True when dim_time was derived from this fact's own order days, so a line's
+    # calendar attributes follow from its date_id without looking the calendar up.
+    calendar_from_fact: bool = False
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {t.name: getattr(self, t.name) for t in model.STAR_TABLES}
@@ -156,9 +159,26 @@ def build_star(extract: DataFrame, wide_location: bool = False) -> StarTables:
         dim_shipping=build_dim_shipping(staging),
         fact_orders=build_fact_orders(staging),
         staging=staging,
+        calendar_from_fact=True,
     )
 
 
+def with_calendar(star: StarTables, df: DataFrame, attrs: list[str]) -> DataFrame:
+    """Add calendar attributes (year, month, day) to rows that carry ``date_id``.
+
+    A calendar built from the same fact holds exactly the days of its non-null keys, so
+    the attributes are read off the yyyyMMdd key itself; any other calendar is joined.
+    """
+    wanted = [a for a in ("year", "month", "day") if a in attrs]
+    if not wanted:
+        return df
+    if star.calendar_from_fact:
+        key = F.col("date_id")
+        parts = {"year": (key / 10000).cast("int"), "month": (key / 100 % 100).cast("int"), "day": (key % 100).cast("int")}
+        return df.withColumns({a: parts[a] for a in wanted})
+    return df.join(star.dim_time.select("date_id", *wanted), "date_id", "left")
+
+
 def star_join_view(star: StarTables) -> DataFrame:
     """Fact rows with the customer, product and calendar attributes reports filter and group by.
 
@@ -169,11 +189,9 @@ def star_join_view(star: StarTables) -> DataFrame:
     product = star.dim_product.where(F.col("product_id").isNotNull()).select(
         "product_id", "product_name", "category_name", "department_name"
     )
-    calendar = star.dim_time.select("date_id", "year", "month")
     return (
-        star.fact_orders.join(customer, "customer_id", "left")
-        .join(product, "product_id", "left")
-        .join(calendar, "date_id", "left")
+        with_calendar(star, star.fact_orders.join(customer, "customer_id", "left").join(product, "product_id", "left"),
+                      ["year", "month"])
         .select(*model.FACT_ORDERS.names, "fname", "lname", "segment", "country",
                 "product_name", "category_name", "department_name", "year", "month")
     )

@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from supplystar import model
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The stored extract (Parquet) with its declared column types, bound by name. The
-    schema is given, so opening the table needs no job to read file footers."""
-    return spark.read.schema(model.EXTRACT_SCHEMA_DDL).parquet(path)
+    schema is given, so opening the table needs no job to read file footers.
+
+    Parquet splits only at row-group boundaries, so a small extract written as one row
+    group is read by a single task. With ``spread``, an input with fewer splits than the
+    session's cores is dealt round-robin to all of them right after the (pruned) scan,
+    so parsing and the partial aggregations run in parallel. A large input already has
+    more splits than cores and is left as scanned, with no extra shuffle.
+    """
+    df = spark.read.schema(model.EXTRACT_SCHEMA_DDL).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_extract_csv(
