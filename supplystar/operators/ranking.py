@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Rows in key order (a range-partitioned sort: each task sorts one key range)."""
+    return df.orderBy(*keys, ascending=ascending)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows under ``order`` (which must end in a unique tie-breaker), with rank 1..k.
 

@@ -21,6 +21,12 @@ CHECK_COLUMNS = ["check", "table_name", "violations", "passed"]
 LIMIT_COLUMNS = CHECK_COLUMNS + ["column_name"]
 
 
+def all_true(df: DataFrame, predicate: Column) -> DataFrame:
+    """One row, one boolean: whether ``predicate`` holds on every row (a NULL result
+    counts as false). True on empty input, where ``bool_and`` would give NULL."""
+    return df.agg((F.count_if(~F.coalesce(predicate, F.lit(False))) == 0).alias("all_true"))
+
+
 def _check_row(df: DataFrame, check: str, table: str, violations: Column) -> DataFrame:
     """One check row from a one-row aggregate."""
     v = F.coalesce(violations.cast("long"), F.lit(0).cast("long"))

@@ -40,6 +40,15 @@ def warehouse_create(spark: SparkSession, database: str, location: str) -> None:
         )
 
 
+def warehouse_refresh(spark: SparkSession, database: str) -> None:
+    """Empty the warehouse: the fact first, then the dimensions, so a reload never
+    duplicates rows and the fact never points at a removed dimension row."""
+    fact = model.FACT_ORDERS
+    order = [fact] + [t for t in model.STAR_TABLES if t.name != fact.name]
+    for t in order:
+        _overwrite(spark, database, t, spark.createDataFrame([], t.ddl))
+
+
 def read_positional(spark: SparkSession, path: str, table: model.StarTable) -> DataFrame:
     """A CSV folder read by position (the header line is skipped, not used to bind),
     every field as text; a line with a different number of fields fails the read."""
@@ -96,7 +105,7 @@ def warehouse_load(spark: SparkSession, export_dir: str, database: str, location
     warehouse_create(spark, database, location)
     fact = model.FACT_ORDERS
     # Empty the fact first, so it never points at dimension rows that are being replaced.
-    _overwrite(spark, database, fact, spark.createDataFrame([], fact.ddl))
+    warehouse_refresh(spark, database)
     for t in model.STAR_TABLES:
         if t.name != fact.name:
             _overwrite(spark, database, t, incoming[t.name])

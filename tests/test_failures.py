@@ -153,3 +153,11 @@ def test_star_tables_round_trip_through_csv(spark, scratch_dir):
     for name, df in star.as_dict().items():
         assert sorted_rows(getattr(back, name)) == sorted_rows(df), name
     assert isinstance(back, StarTables)
+
+
+def test_refresh_empties_every_warehouse_table(spark, scratch_dir):
+    star = build_star(make_extract(spark, EDGE_ROWS))
+    star_csv.export_star_csv(star, f"{scratch_dir}/export").collect()
+    warehouse.warehouse_load(spark, f"{scratch_dir}/export", "dw_empty", f"{scratch_dir}/dw")
+    warehouse.warehouse_refresh(spark, "dw_empty")
+    assert all(spark.table(f"dw_empty.{t}").count() == 0 for t in star_csv_names())

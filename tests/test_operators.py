@@ -101,3 +101,20 @@ def test_dimension_scans_read_only_their_columns(spark):
     df = jobs.sales_by_customer_country(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "customer_email" not in plan and "product_name" not in plan
+
+
+def test_all_true_is_true_on_empty_input_and_false_on_null(spark):
+    from supplystar.plans.quality import all_true
+
+    df = spark.createDataFrame([(1,), (None,)], "x int")
+    assert all_true(df, F.col("x") > 0).first().all_true is False
+    assert all_true(df.where("false"), F.col("x") > 0).first().all_true is True
+    assert all_true(df.where("x is not null"), F.col("x") > 0).first().all_true is True
+
+
+def test_sort_rows_orders_days_upward(spark):
+    from supplystar.operators.ranking import sort_rows
+
+    star = build_star(jobs.extract(spark, data_dir("sf0.001")))
+    days = [r.date_id for r in sort_rows(star.dim_time, ["date_id"]).collect()]
+    assert days == sorted(days)
