@@ -1,0 +1,22 @@
+"""Spreading a small input across the session's cores before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin to every core when the input has fewer splits than cores.
+
+    Parquet splits only at row-group boundaries, so a small extract written as one row
+    group is read by a single task. Placed before per-row parsing, this lets the parsing
+    run on every core; a large input already has more splits than cores and is returned
+    as it is, with no extra shuffle, and so is a stream (its micro-batches are planned
+    as they arrive).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

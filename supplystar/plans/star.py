@@ -17,6 +17,7 @@ from supplystar.functions import date_key, day_start, delay_days, margin_ratio,
 from supplystar.operators.first_seen import first_appearance, keep_first
 from supplystar.operators.lookup import date_key_lookup, tuple_lookup
 from supplystar.operators.numbering import number_by_position
+from supplystar.operators.partitioning import spread_small_input
 
 ORDER = model.ORDER_COLUMN
 
@@ -25,7 +26,7 @@ def build_staging(extract: DataFrame) -> DataFrame:
     """Every extract row, minus the four dropped columns, plus the parsed order and
     shipping times (time of day kept). Rows whose text does not parse stay, with NULL."""
     kept = [c for c in extract.columns if c not in model.STAGING_DROPPED]
-    return extract.select(
+    return spread_small_input(extract).select(
         *kept,
         parse_event_time(model.ORDER_TIME_TEXT).alias("order_date"),
         parse_event_time(model.SHIP_TIME_TEXT).alias("shipping_date"),
