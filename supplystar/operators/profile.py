@@ -15,8 +15,6 @@ from pyspark.sql.types import NumericType, StringType
 
 from supplystar.operators.quantiles import exact_quantiles
 
-NUMERIC_SIMPLE = ("int", "bigint", "double", "smallint", "tinyint", "float")
-
 
 def _rows(agg_row: DataFrame, names: Sequence[str], fields: dict[str, str]) -> DataFrame:
     """Turn a one-row aggregate with columns ``{field}_{i}`` into one row per name."""
@@ -88,12 +86,6 @@ def long_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out
 
 
-def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every non-null cell, the value as text."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    return df.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
-
-
 def _with_all_columns(df: DataFrame, found: DataFrame, columns: Sequence[str], measure: str, zero) -> DataFrame:
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(found, "column_name", "left").select(
@@ -136,11 +128,6 @@ def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list
     ]
 
 
-def text_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
-    wanted = set(columns) if columns is not None else None
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and (wanted is None or f.name in wanted)]
-
-
 def numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value double) for every cell of numeric ``columns``, NULLs kept."""
     cast = [F.col(c).cast("double").alias(c) for c in columns]

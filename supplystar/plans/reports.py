@@ -28,7 +28,6 @@ from supplystar.plans.star import STAR_SQL, StarTables, with_calendar
 
 CUSTOMER_ATTRS = [n for n in model.DIM_CUSTOMER.names if n != "customer_id"]
 PRODUCT_ATTRS = [n for n in model.DIM_PRODUCT.names if n != "product_id"]
-TIME_ATTRS = ["order_date_day", "year", "month", "day"]
 
 Filters = Mapping[str, Sequence | None]
 
@@ -268,6 +267,15 @@ def _late_rate(star: StarTables, attr: str) -> DataFrame:
     return c.select(attr, "orders", "late_orders", late_pct().alias("late_pct"))
 
 
+def late_line_rate(star: StarTables, attrs: Sequence[str] = ()) -> DataFrame:
+    """The late share counted by line instead of by order: lines, late lines (flag 1)
+    and their percentage, per group (one plain aggregation, no distinct counts)."""
+    late = F.when(F.col("late_delivery_risk") == 1, 1).otherwise(0)
+    return star.fact_orders.groupBy(*attrs).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(late).cast("long").alias("late_lines")
+    ).withColumn("late_pct", late_pct("late_lines", "lines"))
+
+
 def late_rate_by_market(star: StarTables) -> DataFrame:
     """Orders, late orders and late share per destination market."""
     return _late_rate(star, "market")

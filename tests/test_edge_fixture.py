@@ -100,3 +100,9 @@ def test_breakdowns_add_up_to_total_revenue(star):
 
 def test_gate_passes_on_clean_lines(star):
     assert all(r.passed for r in quality.quality_gate(star).collect())
+
+
+def test_late_share_by_line(star):
+    r = one(reports.late_line_rate(star))
+    assert (r.lines, r.late_lines) == (5, 2)
+    assert r.late_pct == pytest.approx(40.0)
