@@ -45,6 +45,7 @@ def test_a_line_with_missing_fields_fails_the_read(spark, scratch_dir):
     local = scratch_dir.removeprefix("file:")
     part = glob.glob(os.path.join(local, "good", "part-*.csv"))[0]
     lines = open(part, encoding="latin-1").read().splitlines()
+    # A made-up broken line: the third line of the file cut after ten fields.
     lines[2] = ",".join(lines[2].split(",")[:10])
     os.makedirs(f"{local}/bad")
     with open(f"{local}/bad/part-0.csv", "w", encoding="latin-1") as f:

@@ -1,4 +1,8 @@
-"""Each check catches the fault planted for it, and a failed run or load writes nothing."""
+"""Each check catches the fault planted for it, and a failed run or load writes nothing.
+
+The faults (unknown buyers, missing keys, over-long text, impossible margins) are made up
+for these tests on top of the made-up fixture lines.
+"""
 
 import pytest
 from helpers import sorted_rows
