@@ -340,11 +340,15 @@ def approx_customers_by_market(star: StarTables, rsd: float = 0.01) -> DataFrame
 
 def _top_entities(lines: DataFrame, key: str, dim: DataFrame, label: Column, label_name: str, k: int) -> DataFrame:
     sums = lines.where(F.col(key).isNotNull()).groupBy(key).agg(_sum("sales").alias("sales"))
-    best = top_k(sums, [F.col("sales").desc_nulls_last(), F.col(key).asc()], k)
-    # Only the k winners look up their names: the dimension is cut to k keys (a bounded broadcast).
-    keys = F.broadcast(best.select(key))
-    names = dim.join(keys, key, "left_semi").select(key, label.alias(label_name), F.lit(True).alias("_hit"))
-    out = best.join(names, key, "left")
+    best = top_k(sums, [F.col("sales").desc_nulls_last(), F.col(key).asc()], k).select("rank", key, "sales")
+    # The winners are computed once and are at most k rows, so they come back as a small
+    # local table; only those k keys then look up their names (a bounded broadcast).
+    spark = lines.sparkSession
+    winners = spark.createDataFrame(best.collect(), f"rank int, {key} bigint, sales double")
+    names = dim.join(F.broadcast(winners.select(key)), key, "left_semi").select(
+        key, label.alias(label_name), F.lit(True).alias("_hit")
+    )
+    out = winners.join(names, key, "left")
     return out.select(
         F.col("rank").cast("int"), key, F.when(F.col("_hit"), F.col(label_name)).alias(label_name), "sales"
     )
