@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # The extract writes times as month/day/year hour:minute without leading zeros;
 # a few rows use ISO form with seconds. Anything else (empty text, "TBD",
 # month 13, padded text) is not a time.
-US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

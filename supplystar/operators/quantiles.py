@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplystar.session import shared_folder
+
 
 def exact_quantiles(cells: DataFrame, probs: Sequence[float], ranges: int | None = None) -> DataFrame:
     """(column_name, p, value) for each column of the long table ``cells``
@@ -23,6 +25,9 @@ def exact_quantiles(cells: DataFrame, probs: Sequence[float], ranges: int | None
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hist = cells.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = hist.repartitionByRange(ranges, "column_name", "value").withColumn("_part", F.spark_partition_id())
+    # Spark samples the ranges anew each time it runs the exchange; stored, every branch below sees the same.
+    shared_folder(spark)
+    ranged = ranged.checkpoint()
 
     inside = Window.partitionBy("_part", "column_name").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -18,7 +18,7 @@ from supplystar.operators.first_seen import first_appearance, keep_first, keep_l
 from supplystar.operators.lookup import tuple_anti
 from supplystar.operators.numbering import number_by_position
 from supplystar.plans import quality
-from supplystar.plans.etl import read_star
+from supplystar.plans.etl import read_star, write_star
 from supplystar.plans.star import (
     FACT_SELECT,
     STAGE_SELECT,
@@ -126,17 +126,10 @@ def refresh_star(star: StarTables, delivery: DataFrame) -> StarTables:
 def incremental_star_refresh(spark: SparkSession, target: str, delivery: DataFrame) -> DataFrame:
     """Apply ``delivery`` to the star stored under ``target`` and return the new row counts.
 
-    Each new table version is checkpointed to the shared folder before any table is
-    replaced, so no write reads a table that is being replaced; dimensions are replaced
-    before the fact. Re-running with the same delivery leaves the tables unchanged.
+    The refreshed tables are written as a new version beside the current one, so a stopped run leaves the
+    stored star as it was. Re-running with the same delivery gives the same tables.
     """
-    refreshed = refresh_star(read_star(spark, target), delivery).as_dict()
-    staged = {name: df.checkpoint(eager=True) for name, df in refreshed.items()}
-    for t in model.STAR_TABLES:
-        df = staged[t.name]
-        if t.name == model.FACT_ORDERS.name:
-            df = df.sortWithinPartitions("date_id")
-        df.write.mode("overwrite").parquet(f"{target}/{t.name}")
+    write_star(refresh_star(read_star(spark, target), delivery), target)
     return quality.row_count_audit(read_star(spark, target).as_dict())
 
 

@@ -13,6 +13,7 @@ from supplystar.operators.lookup import missing_keys
 from supplystar.plans import profiling, quality
 from supplystar.plans.star import STAR_SQL, StarTables, build_star
 from supplystar.sources.star_csv import export_star_csv
+from supplystar.sources.versions import complete, current_version, next_version
 
 GATE_SCHEMA = "check string, table_name string, violations bigint, passed boolean"
 
@@ -26,20 +27,23 @@ class GateFailed(RuntimeError):
 
 
 def write_star(star: StarTables, target: str) -> None:
-    """Replace the six Parquet tables under ``target``, dimensions first, the fact last.
+    """Write the six Parquet tables as a new version under ``target``, which becomes current at the end.
     Fact files are sorted by date key inside each task, so a date-range filter skips
     row groups without a global sort."""
-    tables = star.as_dict()
+    tables, spark = star.as_dict(), star.fact_orders.sparkSession
+    version = next_version(spark, target)
     for t in model.STAR_TABLES:
         df = tables[t.name]
         if t.name == model.FACT_ORDERS.name:
             df = df.sortWithinPartitions("date_id")
-        df.write.mode("overwrite").parquet(f"{target}/{t.name}")
+        df.write.parquet(f"{version}/{t.name}")
+    complete(spark, version)
 
 
 def read_star(spark: SparkSession, target: str) -> StarTables:
-    """Open the six Parquet tables that ``write_star`` wrote."""
-    return StarTables(**{t.name: spark.read.parquet(f"{target}/{t.name}") for t in model.STAR_TABLES})
+    """Open the six Parquet tables of the newest complete version that ``write_star`` wrote."""
+    version = current_version(spark, target)
+    return StarTables(**{t.name: spark.read.parquet(f"{version}/{t.name}") for t in model.STAR_TABLES})
 
 
 def run_star_etl(spark: SparkSession, extract: DataFrame, target: str, raise_on_failure: bool = True) -> DataFrame:

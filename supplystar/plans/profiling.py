@@ -18,7 +18,7 @@ def profile_shape(extract: DataFrame) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, extract: DataFrame) -> DataFrame:
-    return profile.profile_schema(spark, extract, PROFILED)
+    return profile.profile_schema(spark, extract, [c for c in extract.columns if c != model.ORDER_COLUMN])
 
 
 def profile_nulls(extract: DataFrame, n: int = 15) -> DataFrame:

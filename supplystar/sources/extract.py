@@ -9,9 +9,14 @@ from supplystar import model
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The stored extract (Parquet) with its declared column types, bound by name. The
-    schema is given, so opening the table needs no job to read file footers."""
-    return spark.read.schema(model.EXTRACT_SCHEMA_DDL).parquet(path)
+    """The stored extract (Parquet) with the columns that the file has. A column of another type than
+    declared raises here, and a missing one raises in whatever needs it."""
+    extract = spark.read.parquet(path)
+    declared = dict(model.EXTRACT_COLUMNS)
+    wrong = {name: kind for name, kind in extract.dtypes if declared.get(name, kind) != kind}
+    if wrong:
+        raise ValueError(f"extract columns of undeclared types: {wrong}")
+    return extract
 
 
 def read_extract_csv(

@@ -2,13 +2,14 @@
 
 Spark's catalog does not enforce primary keys, foreign keys or column lengths, so a
 load runs those checks as queries over the incoming rows and changes nothing unless
-all of them pass. There is no transaction across tables: every check runs before the
-first write, the fact is emptied first and loaded last, and a rerun of the same files
-gives the same tables.
+all of them pass. All six tables are then converted and written to a new folder. Only
+when that has succeeded do the catalog's tables move there, the fact last.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,10 @@ from supplystar import model
 from supplystar.plans import quality
 from supplystar.plans.star import StarTables
 from supplystar.sources import star_csv
+from supplystar.sources.versions import complete, next_version
+
 
+log = logging.getLogger(__name__)
 
 CHECK_SCHEMA = "check string, table_name string, violations bigint, passed boolean, column_name string"
 
@@ -87,7 +91,7 @@ def load_checks(star: StarTables) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, export_dir: str, database: str, location: str) -> DataFrame:
-    """Load the exported CSV folders into the warehouse and return the check rows.
+    """Load the exported CSV folders into the warehouse, log each table's rows and return the check rows.
 
     Raises ``LoadRejected`` before any table changes when a check fails.
     """
@@ -103,13 +107,17 @@ def warehouse_load(spark: SparkSession, export_dir: str, database: str, location
         raise LoadRejected(failed, checks)
 
     warehouse_create(spark, database, location)
-    fact = model.FACT_ORDERS
-    # Empty the fact first, so it never points at dimension rows that are being replaced.
-    warehouse_refresh(spark, database)
+    version = next_version(spark, location)
     for t in model.STAR_TABLES:
-        if t.name != fact.name:
-            _overwrite(spark, database, t, incoming[t.name])
-    _overwrite(spark, database, fact, incoming[fact.name])
+        typed = quality.conform_types(incoming[t.name], t)
+        stored = spark.table(f"`{database}`.`{t.name}`").schema
+        typed.select(*[F.col(f.name).cast(f.dataType) for f in stored]).write.parquet(f"{version}/{t.name}")
+    complete(spark, version)
+    for t in sorted(model.STAR_TABLES, key=lambda t: t.name == model.FACT_ORDERS.name):
+        spark.sql(f"ALTER TABLE `{database}`.`{t.name}` SET LOCATION '{version}/{t.name}'")
+        spark.catalog.refreshTable(f"`{database}`.`{t.name}`")
+    counts = quality.row_count_audit(warehouse_tables(spark, database).as_dict()).collect()
+    log.info("rows loaded: %s", {row["table_name"]: row["row_count"] for row in counts})
     return spark.createDataFrame(checks, CHECK_SCHEMA)
 
 

@@ -10,9 +10,12 @@ from fixtures import EDGE_ROWS, make_extract
 from pyspark.sql import functions as F
 
 from supplystar import model
+from supplystar.functions.dates import parse_event_time
+from supplystar.operators.quantiles import exact_quantiles
 from supplystar.plans import etl, quality
 from supplystar.plans.star import StarTables, build_fact_orders, build_star
 from supplystar.sources import star_csv, warehouse
+from supplystar.sources.extract import read_extract
 
 
 def changed(rows, i, **kw):
@@ -97,19 +100,19 @@ def test_empty_input_builds_empty_tables_and_passes(spark):
 def test_failed_gate_writes_nothing(spark, scratch_dir):
     good = make_extract(spark, EDGE_ROWS)
     etl.run_star_etl(spark, good, scratch_dir)
-    before = sorted_rows(spark.read.parquet(f"{scratch_dir}/fact_orders"))
+    before = sorted_rows(etl.read_star(spark, scratch_dir).fact_orders)
     bad = make_extract(spark, changed(EDGE_ROWS, 0, order_customer_id=None, order_item_id=99))
     with pytest.raises(etl.GateFailed):
         etl.run_star_etl(spark, bad, scratch_dir)
-    assert sorted_rows(spark.read.parquet(f"{scratch_dir}/fact_orders")) == before
+    assert sorted_rows(etl.read_star(spark, scratch_dir).fact_orders) == before
 
 
 def test_rerun_replaces_and_never_appends(spark, scratch_dir):
     extract = make_extract(spark, EDGE_ROWS)
     etl.run_star_etl(spark, extract, scratch_dir)
-    first = {t: sorted_rows(spark.read.parquet(f"{scratch_dir}/{t}")) for t in star_csv_names()}
+    first = {t: sorted_rows(getattr(etl.read_star(spark, scratch_dir), t)) for t in star_csv_names()}
     etl.run_star_etl(spark, extract, scratch_dir)
-    second = {t: sorted_rows(spark.read.parquet(f"{scratch_dir}/{t}")) for t in star_csv_names()}
+    second = {t: sorted_rows(getattr(etl.read_star(spark, scratch_dir), t)) for t in star_csv_names()}
     assert first == second
 
 
@@ -165,3 +168,52 @@ def test_refresh_empties_every_warehouse_table(spark, scratch_dir):
     warehouse.warehouse_load(spark, f"{scratch_dir}/export", "dw_empty", f"{scratch_dir}/dw")
     warehouse.warehouse_refresh(spark, "dw_empty")
     assert all(spark.table(f"dw_empty.{t}").count() == 0 for t in star_csv_names())
+
+
+def test_a_bad_value_or_a_stopped_write_keeps_the_tables(spark, scratch_dir, monkeypatch):
+    star = build_star(make_extract(spark, EDGE_ROWS))
+    star_csv.export_star_csv(star, f"{scratch_dir}/export").collect()
+    warehouse.warehouse_load(spark, f"{scratch_dir}/export", "dw_safe", f"{scratch_dir}/dw")
+    before = sorted_rows(spark.table("dw_safe.fact_orders"))
+    real = warehouse.read_positional
+
+    def spoiled(spark, path, table):
+        df = real(spark, path, table)
+        return df.withColumn("quantity", F.lit("two").cast("int")) if table.name == "fact_orders" else df
+
+    monkeypatch.setattr(warehouse, "read_positional", spoiled)
+    with pytest.raises(Exception):
+        warehouse.warehouse_load(spark, f"{scratch_dir}/export", "dw_safe", f"{scratch_dir}/dw")
+    assert sorted_rows(spark.table("dw_safe.fact_orders")) == before
+
+    etl.write_star(star, f"{scratch_dir}/star")
+    kept = sorted_rows(etl.read_star(spark, f"{scratch_dir}/star").fact_orders)
+    monkeypatch.setattr(etl, "complete", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        etl.write_star(build_star(make_extract(spark, EDGE_ROWS[:1])), f"{scratch_dir}/star")
+    assert sorted_rows(etl.read_star(spark, f"{scratch_dir}/star").fact_orders) == kept
+
+
+def test_extract_columns_are_those_of_the_file(spark, scratch_dir):
+    changed_file = make_extract(spark, EDGE_ROWS).drop("market").withColumn("brand_new", F.lit(1))
+    changed_file.write.parquet(f"{scratch_dir}/extract")
+    extract = read_extract(spark, f"{scratch_dir}/extract")
+    fields = spark.createDataFrame([("Market", "x"), ("Type", "y")], "field string, description string")
+    found = {r.column_name: (r.documented, r.present) for r in quality.check_extract_header(spark, extract, fields).collect()}
+    assert found["market"] == (True, False) and found["brand_new"] == (False, True) and found["type"] == (True, True)
+    with pytest.raises(Exception):
+        build_star(extract).fact_orders.collect()
+
+
+def test_only_whole_and_possible_times_parse(spark):
+    texts = ["2018-01-31 09:05:59", "2018-01-31 09:05:60", "1/31/2018 9:05\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_event_time("t").alias("p"))
+    assert [r.p is not None for r in df.collect()] == [True, False, False]
+
+
+def test_quartiles_are_exact_on_a_cached_table(spark):
+    cells = spark.range(200_000).selectExpr("concat('c', id % 3) AS column_name", "cast(pmod(xxhash64(id), 90001) AS double) AS value").cache()
+    want = cells.groupBy("column_name").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("v")).collect()
+    got = {(r.column_name, r.p): r.value for r in exact_quantiles(cells, [0.25, 0.5, 0.75]).collect()}
+    cells.unpersist()
+    assert got == {(r.column_name, p): v for r in want for p, v in zip((0.25, 0.5, 0.75), r.v)}
