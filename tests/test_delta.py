@@ -55,7 +55,7 @@ def test_refresh_twice_changes_nothing(spark, inputs, scratch_dir):
     extract, delivery = inputs
     etl.write_star(build_star(extract), scratch_dir)
     delta.incremental_star_refresh(spark, scratch_dir, delivery).collect()
-    first = {t.name: sorted_rows(spark.read.parquet(f"{scratch_dir}/{t.name}")) for t in model.STAR_TABLES}
+    first = {t.name: sorted_rows(getattr(etl.read_star(spark, scratch_dir), t.name)) for t in model.STAR_TABLES}
     delta.incremental_star_refresh(spark, scratch_dir, delivery).collect()
-    second = {t.name: sorted_rows(spark.read.parquet(f"{scratch_dir}/{t.name}")) for t in model.STAR_TABLES}
+    second = {t.name: sorted_rows(getattr(etl.read_star(spark, scratch_dir), t.name)) for t in model.STAR_TABLES}
     assert first == second
