@@ -5,10 +5,12 @@ values. Documents with equal sets are merged first. The others meet in inverted
 each run of three neighbouring values in a sketch. Two sets with a similarity of 0.8 or more share
 such runs (sets within one sketch always do), while texts that share only a passage seldom do.
 
-A list may hold a third of the corpus, so its members are not paired with each other. Each list
-names a few hubs, the members found in the most and longest lists, and pairs every member with
-those. The union of two sketches estimates a pair's similarity and drops the hopeless ones; exact
-similarity on the full sets, taken from the texts again, confirms the rest.
+A list may hold a third of the corpus, most of it copies of one text, so its members are not all
+paired with each other. Each list names a few hubs, the members found in the most and longest lists,
+and pairs every member with those. That joins nearly all of a group; members of a list that are still
+in different groups are then paired with each other, so that no link is missed. The union of two
+sketches estimates a pair's similarity and drops the hopeless ones; exact similarity on the full
+sets, taken from the texts again, confirms the rest.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplystar.llm.components import components
@@ -25,7 +27,13 @@ from supplystar.llm.stored import Stored
 from supplystar.llm.words import mix, slices, text_bytes, words_of
 
 SKETCH = 32
-HUBS = 16
+HUBS = 8
+#: Members of a list that one join key holds; longer lists are spread over several.
+SHARE = 2_000
+#: Pairs that one task confirms. A table of pairs is small, but their texts and the work are not.
+PAIRS_A_TASK = 20_000
+#: Shingles that such a task remembers between batches.
+KNOWN_SHINGLES = 4 << 20
 #: Estimates below this are four standard errors under a similarity of 0.8.
 LEAST_ESTIMATE = 0.5
 
@@ -68,15 +76,23 @@ def _sketches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _confirmed(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sets: dict[int, np.ndarray] = {}  # a document is in many pairs, but its text is read once
     for whole in batches:
         for batch in slices(iter([whole]), "text_a"):
+            a, b = batch.column("a"), batch.column("b")
+            for ids, texts in ((a, batch.column("text_a")), (b, batch.column("text_b"))):
+                new = {doc: row for row, doc in enumerate(ids.to_pylist()) if doc not in sets}
+                sets.update(zip(new, shingle_sets(texts.take(pa.array(new.values(), pa.int64())), words)))
             linked = []
-            for a, b in zip(shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words)):
-                both = np.sort(np.concatenate((a, b)))
-                common = int((both[1:] == both[:-1]).sum())
+            for one, other in zip(a.to_pylist(), b.to_pylist()):
+                both = np.concatenate((sets[one], sets[other]))
+                both.sort()
+                common = np.count_nonzero(both[1:] == both[:-1])
                 linked.append(100 * common >= percent * (len(both) - common))
             kept = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(kept), batch.column("b").filter(kept)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([a.filter(kept), b.filter(kept)], names=["a", "b"])
+            if sum(map(len, sets.values())) > KNOWN_SHINGLES:
+                sets.clear()
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
@@ -123,11 +139,44 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
+def _similar_size(percent: int) -> Column:
+    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+
+
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, estimate) of the pairs whose set sizes and sketches allow the similarity asked for."""
+    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+    shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(_similar_size(percent))
+    return both.select("a", "b", (shared / F.size(union)).alias("estimate")).where(F.col("estimate") >= LEAST_ESTIMATE * percent / 80)
+
+
+def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, store: Stored) -> DataFrame:
+    """Promising pairs (a, b) that share a list but not a group.
+
+    The largest group of a list is not paired within itself, so a list costs as many comparisons as
+    members outside that group times members.
+    """
+    placed = members.select("run", "doc_id").join(groups, members.doc_id == groups.node, "left").select("run", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    counts = placed.groupBy("run", "group").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("run").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    placed = placed.join(mixed.select("run", "main", F.floor(F.col("n") / SHARE).alias("last")), "run")
+    placed = store.keep(placed.join(sets.select("doc_id", "n_shingles"), "doc_id"))
+    side = lambda x: [F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}"), F.col("n_shingles").alias(f"n_{x}")]
+    outside = placed.where("group != main").select("run", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("part"), *side("a"))
+    everyone = placed.select("run", F.pmod(F.xxhash64("doc_id"), F.col("last") + 1).alias("part"), "main", *side("b"))
+    pairs = outside.join(everyone, ["run", "part"]).where("group_a != group_b and (group_b = main or a < b)").where(_similar_size(percent))
+    pairs = store.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return _promising(pairs, sets, percent).select("a", "b")
+
+
 def _links(documents: DataFrame, sets: DataFrame, shingle_words: int, percent: int, store: Stored) -> DataFrame:
     """Confirmed links (a, b) between documents with different sets, enough to connect each group.
 
-    First every document is compared with its likeliest partner only. What these links join needs no
-    more comparing; of the other candidate pairs, all those between two groups are compared.
+    First every document is compared with its likeliest hub only. What these links join needs no more
+    comparing. Then come the other pairs with hubs between two groups, and last all other pairs between
+    two groups.
     """
     members = _candidates(sets)
     lists = members.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
@@ -142,26 +191,22 @@ def _links(documents: DataFrame, sets: DataFrame, shingle_words: int, percent: i
         members.join(hubs, "run").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     )
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-    shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = store.keep(
-        pairs.join(side("a"), "a").join(side("b"), "b").where(similar_size)
-        .select("a", "b", (shared / F.size(union)).alias("estimate")).where(F.col("estimate") >= LEAST_ESTIMATE * percent / 80)
-    )
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = store.keep(documents.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    pairs = store.keep(_promising(pairs, sets, percent))
 
     def confirmed(some: DataFrame) -> DataFrame:
+        ends = some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct()
+        texts = documents.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-        return some.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(
+        spread = some.select("a", "b").repartition(some.count() // PAIRS_A_TASK + 1)
+        return spread.join(text("a"), "a").join(text("b"), "b").mapInArrow(
             lambda batches: _confirmed(shingle_words, percent, batches), "a bigint, b bigint")
 
     likeliest = lambda x, y: pairs.groupBy(x).agg(F.max(F.struct("estimate", F.col(y).alias("other"))).alias("m")).select(F.least(x, "m.other").alias("a"), F.greatest(x, "m.other").alias("b"))
-    first = store.keep(confirmed(likeliest("a", "b").union(likeliest("b", "a")).distinct()))
+    first = store.keep(confirmed(store.keep(likeliest("a", "b").union(likeliest("b", "a")).distinct())))
     groups = components(first, store)
     group = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
     apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    rest = pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").where(apart)
-    return first.union(confirmed(rest))
+    others = store.keep(pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").where(apart).select("a", "b"))
+    links = store.keep(first.union(confirmed(others)))
+    missing = _between_groups(members, sets, components(links, store), percent, store)
+    return links.union(confirmed(store.keep(missing.join(pairs, ["a", "b"], "left_anti"))))
