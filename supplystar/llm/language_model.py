@@ -2,8 +2,8 @@
 
 Counts of single words and of word pairs are rounded down to powers of two. For a count of 2^(j-1) or
 more, the filter holds the n-gram together with j; probing for j = 1, 2, ... until one is missing gives
-the count back. Workers get the filter by broadcast, and its size has a fixed bound: when a larger
-corpus has more n-grams than it can hold well, the rarest stay out.
+the count back. The filter grows with the corpus, so that it holds every n-gram. Workers get it by
+broadcast, in blocks of bounded size, and look their n-grams up in one block after another.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +21,10 @@ from supplystar.llm.words import mix, slices, text_bytes, words_of
 
 SLICES = 1 << 12
 BITS_PER_TOKEN = 8
-MOST_BITS = 1 << 28
-#: Filter places that each stored count needs to keep false finds rare.
-BITS_PER_ENTRY = 8
+#: Of the filter, this much is in a worker's memory at a time.
+BLOCK_BYTES = 192 << 20
+#: Text that is looked up together if there are several blocks, as each is loaded anew.
+CHUNK_BYTES = 32 << 20
 #: Words counted exactly on every worker; the others' counts are joined.
 FREQUENT = 1 << 21
 GATHER = 1 << 22
@@ -101,19 +102,16 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
-def _places(keys: np.ndarray, level: int, bits: int) -> list[np.ndarray]:
-    """Two places for an n-gram with a level, inside the slice of its part."""
+def _places(keys: np.ndarray, level: int, bits: int, first: int = 0) -> list[np.ndarray]:
+    """Two places for an n-gram with a level, inside the slice of its part; slices begin with part ``first``."""
     code = mix(keys ^ mix(np.full(1, level)))
-    base = _part(keys) * bits
+    base = (_part(keys) - first) * bits
     return [base + (half % np.uint64(bits)).astype(np.int64) for half in (code >> np.uint64(32), code & np.uint64(0xFFFFFFFF))]
 
 
 def filter_slice(part: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
-    """One slice of the filter, with the most frequent n-grams that its ``bits`` hold well."""
+    """One slice of the filter, with all n-grams of its part."""
     level = levels(counts)
-    entries = np.cumsum(np.bincount(level, weights=level)[::-1])[::-1]
-    least = int(np.flatnonzero(np.append(entries, 0) * BITS_PER_ENTRY <= bits)[0])
-    keys, level = keys[level >= least], level[level >= least]
     held = np.zeros(bits, np.uint8)
     for j in range(1, int(level.max(initial=0)) + 1):
         for place in _places(keys[level >= j], j, bits):
@@ -121,12 +119,12 @@ def filter_slice(part: int, keys: np.ndarray, counts: np.ndarray, bits: int) ->
     return np.packbits(held).tobytes()
 
 
-def counts_in(held: np.ndarray, bits: int, keys: np.ndarray) -> np.ndarray:
+def counts_in(held: np.ndarray, bits: int, keys: np.ndarray, first: int = 0) -> np.ndarray:
     """Rounded counts of n-grams, by probing the filter level by level."""
     level, left, j = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
     while len(left):
         found = np.ones(len(left), bool)
-        for place in _places(keys[left], j, bits):
+        for place in _places(keys[left], j, bits, first):
             found &= (held[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
         left = left[found]
         level[left] = j
@@ -135,6 +133,31 @@ def counts_in(held: np.ndarray, bits: int, keys: np.ndarray) -> np.ndarray:
     return np.where(level > 0, np.sqrt(2.0 ** (level - 1) * np.maximum(2.0**level - 1, 1)), 0.0)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(some.nbytes for some in waiting) >= CHUNK_BYTES:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _looked_up(blocks: list[tuple[int, Broadcast]], bits: int, *probes: np.ndarray) -> list[np.ndarray]:
+    """Rounded counts of words and of pairs, from the blocks that hold their parts."""
+    counts = [np.zeros(len(keys)) for keys in probes]
+    for first, block in blocks:
+        held = block.value
+        for kind, keys in enumerate(probes):
+            here = np.flatnonzero((_part(keys) >= first) & (_part(keys) < first + held.shape[1]))
+            counts[kind][here] = counts_in(held[kind].reshape(-1), bits, keys[here], first)
+        if len(blocks) > 1:
+            del held, block._value  # else the worker would keep every block
+    return counts
+
+
 def language_model_scores(documents: DataFrame, held_out_share: int = 7, held_out_rest: int = 2) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every document.
 
@@ -167,25 +190,31 @@ def language_model_scores(documents: DataFrame, held_out_share: int = 7, held_ou
     order = np.argsort(known)
     known, known_counts = known[order], frequent.column("n").to_numpy()[order]
 
-    bits = max(min(BITS_PER_TOKEN * total, MOST_BITS) // SLICES // 8 * 8, 64)
+    bits = max(BITS_PER_TOKEN * total // SLICES // 8 * 8, 64)
+    step = min(max(BLOCK_BYTES // (2 * bits // 8), 1), SLICES)
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, keys, counts in _merged(batches):
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([filter_slice(part, keys, counts, bits)], pa.binary())], names=["part", "held"])
 
-    held = np.zeros((2, SLICES, bits // 8), np.uint8)
-    for kind in (0, 1):
-        parts = _by_part(training, pairs=kind == 1).mapInArrow(filled, "part int, held binary").toArrow()
-        for part, some in zip(parts.column("part").to_pylist(), parts.column("held")):
-            held[kind, part] = np.frombuffer(some.as_buffer(), np.uint8)
-    model = spark.sparkContext.broadcast((known, known_counts, held))
+    filters = [_by_part(training, pairs).mapInArrow(filled, "part int, held binary") for pairs in (False, True)]
+    if step < SLICES:
+        filters = [store.keep(parts) for parts in filters]
+    blocks = []
+    for begin in range(0, SLICES, step):
+        held = np.zeros((2, min(step, SLICES - begin), bits // 8), np.uint8)
+        for kind, parts in enumerate(filters):
+            parts = (parts.where(F.col("part").between(begin, begin + step - 1)) if step < SLICES else parts).toArrow()
+            for part, some in zip(parts.column("part").to_pylist(), parts.column("held")):
+                held[kind, part - begin] = np.frombuffer(some.as_buffer(), np.uint8)
+        blocks.append((begin, spark.sparkContext.broadcast(held)))
+    words_known = spark.sparkContext.broadcast((known, known_counts))
     log_base = float(np.log10(total + distinct + 1))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_counts, held = model.value
-        singles, doubles = held[0].reshape(-1), held[1].reshape(-1)
+        known, known_counts = words_known.value
         row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
+        for batch in _chunks(slices(batches)) if len(blocks) > 1 else slices(batches):
             tokens, first = tokens_of(batch.column("text"))
             sizes, before = np.diff(first), np.concatenate(([0], np.arange(len(tokens) - 1)))
             text = np.repeat(np.arange(batch.num_rows), sizes)
@@ -194,10 +223,11 @@ def language_model_scores(documents: DataFrame, held_out_share: int = 7, held_ou
             exact = np.where(known[at] == every, known_counts[at], 0) if len(known) else np.zeros(len(every), np.int64)
             base = np.add.reduceat(np.where(exact > 0, np.log10(exact + 1.0) - log_base, 0.0)[which], first[:-1])
             n_known = np.add.reduceat((exact > 0)[which].astype(np.int64), first[:-1])
-            count = counts_in(singles, bits, every)[which]
+            found, together = _looked_up(blocks, bits, every, pairs_of(tokens))
+            count = found[which]
             previous = count[before]
-            previous[0] = max(counts_in(singles, bits, np.array([END]))[0], 1.0)
-            together = np.minimum(counts_in(doubles, bits, pairs_of(tokens)), previous)
+            previous[0] = max(count[-1], 1.0)  # a text begins after an end token, and the last token is one
+            together = np.minimum(together, previous)
             chance = (1 - PAIR_SHARE) * (count + 1) / (total + distinct + 1) + PAIR_SHARE * together / np.maximum(previous, 1)
             score = np.add.reduceat(np.log10(chance), first[:-1])
             rows = pa.array(row + np.arange(batch.num_rows))
