@@ -30,9 +30,15 @@ PATTERNS = {
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
     "phone": r"(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "social_security": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"(?<![\d-])\d(?:[ -]?\d){12,}(?![\d-])",
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: What else may lie in a run of digit groups, beside a card or instead of one.
+OTHERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items() if kind != "card"))
+#: Groups of digits as cards show them. They come first when several runs of groups pass the checksum.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (16,), (15,)}
+#: Characters that a value may reach beyond the run of digits it begins in.
+REACH = 300
 #: No value lies across lines, and every value has one of these characters.
 SIGN = re.compile("[0-9@=:]")
 SECRET_VALUE = re.compile(r"[=:]\s*[\"']?")
@@ -143,6 +149,46 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     return characters(text, key, back, valid) if valid(text) else None
 
 
+def _cards(line: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where cards lie in a run of digit groups: whole groups of 13 to 19 digits that pass the checksum."""
+    groups = [match.span() for match in re.compile(r"\d+").finditer(line, start, end)]
+    runs = []
+    for i in range(len(groups)):
+        sizes: tuple[int, ...] = ()
+        for k in range(i, len(groups)):
+            sizes += (groups[k][1] - groups[k][0],)
+            if sum(sizes) > 19:
+                break
+            if sum(sizes) >= 13:
+                runs.append((sizes not in CARD_GROUPS, -sum(sizes), i, k))
+    taken, found = set(), []
+    for _, _, i, k in sorted(runs):
+        digits = _digits(line[groups[i][0] : groups[k][1]])
+        if taken.isdisjoint(range(i, k + 1)) and check_digit(digits[:-1]) == digits[-1]:
+            taken.update(range(i, k + 1))
+            found.append((groups[i][0], groups[k][1]))
+    return sorted(found)
+
+
+def _values(line: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of everything in a line that looks like a value."""
+    at = 0
+    while match := ANY.search(line, at):
+        if match.lastgroup != "card":
+            yield match.lastgroup, *match.span()
+            at = match.end()
+            continue
+        at = match.start()
+        for start, end in _cards(line, *match.span()):
+            yield from ((other.lastgroup, *other.span()) for other in OTHERS.finditer(line, at, start))
+            yield "card", start, end
+            at = end
+        while (other := OTHERS.search(line, at, match.end() + REACH)) and other.start() < match.end():
+            yield other.lastgroup, *other.span()
+            at = other.end()
+        at = max(at, match.end())
+
+
 def mask(text: str, key: bytes, back: bool = False) -> tuple[str, list[dict]]:
     """The text with pseudonyms, and where they lie in it: kind, start and length in characters."""
     if not SIGN.search(text):
@@ -151,13 +197,13 @@ def mask(text: str, key: bytes, back: bool = False) -> tuple[str, list[dict]]:
     for i, line in enumerate(lines):
         if SIGN.search(line):
             out, done, length = [], 0, at
-            for match in ANY.finditer(line):
-                new = pseudonym(match.lastgroup, match[0], key, back)
+            for kind, start, end in _values(line):
+                new = pseudonym(kind, line[start:end], key, back)
                 if new is not None:
-                    out += [line[done : match.start()], new]
-                    length += match.start() - done
-                    spans.append({"kind": match.lastgroup, "start": length, "length": len(new)})
-                    length, done = length + len(new), match.end()
+                    out += [line[done:start], new]
+                    length += start - done
+                    spans.append({"kind": kind, "start": length, "length": len(new)})
+                    length, done = length + len(new), end
             lines[i] = "".join([*out, line[done:]])
         at += len(lines[i]) + 1
     return "\n".join(lines), spans
