@@ -1,6 +1,6 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Numbers are checked first (card checksums, area codes, calendar dates), then permuted inside their
+Numbers are checked first (card checksums, calendar dates), then permuted inside their
 own format by a keyed Feistel network. The permutation is one to one: equal values get equal
 pseudonyms in every document, different ones stay different, and the key holder can undo it.
 """
@@ -102,6 +102,7 @@ def _digits(text: str) -> str:
 
 
 def _phone(text: str) -> bool:
+    """Whether area code and exchange begin as they usually do."""
     digits = _digits(text)[-10:]
     return digits[0] in "23456789" and digits[3] in "23456789"
 
@@ -143,8 +144,9 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         start = SECRET_VALUE.search(text).end()
         return text[:start] + characters(text[start:], key, back)
     if kind == "phone":
-        start = 2 if text.startswith("+1") else 0
-        return text[:start] + characters(text[start:], key, back, _phone) if _phone(text) else None
+        # Numbers with unusual codes are replaced too, by others of that sort.
+        start, usual = 2 if text.startswith("+1") else 0, _phone(text)
+        return text[:start] + characters(text[start:], key, back, lambda new: _phone(new) == usual)
     valid = {"social_security": _social_security, "ip_address": _address}[kind]
     return characters(text, key, back, valid) if valid(text) else None
 
@@ -213,7 +215,8 @@ def pseudonymised(documents: DataFrame, key: bytes) -> DataFrame:
     """doc_id, text with pseudonyms, n_found, and spans (kind, start, length) of every document.
 
     Covered are e-mail addresses, access keys, passwords and tokens, IPv4 addresses, dates, North
-    American phone and social security numbers, and payment cards. Numbers that fail their check stay.
+    American phone and social security numbers, and payment cards. Numbers that fail their check stay,
+    but whatever is written as a phone number is replaced.
     A null text stays null and an empty one empty, with no spans. Repeated rows and null ids give a row
     each, other columns are not read, and an empty table gives an empty result.
     """
