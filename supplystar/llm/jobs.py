@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplystar.llm import decontamination, language_model, line_duplicates, near_duplicates, packing
-from supplystar.llm import pseudonyms, quality_classifier, quality_rules, token_counts, toxicity
+from supplystar.llm import decontamination, language_model, line_duplicates, near_duplicates, ngram_join, packing
+from supplystar.llm import pseudonyms, quality_classifier, quality_rules, token_counts, toxicity, vector_clusters
 
 #: For trials only; name your own in spark.supplystar.pseudonymKey.
 TRIAL_KEY = "trial"
@@ -67,3 +67,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in a benchmark."""
     return decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 40 clusters, with how tight each cluster is."""
+    return vector_clusters.cluster_report(_table(spark, folder, "embeddings"), clusters=40, rounds=5)
+
+
+def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share four fifths of their five-word passages, by group."""
+    return ngram_join.ngram_groups(_table(spark, folder, "documents"), words=5, percent=80)

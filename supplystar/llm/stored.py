@@ -1,7 +1,8 @@
 """Tables that one run writes to the cluster's shared folder and reads again.
 
 A stored table cuts the lineage, so a lost executor costs one stage and not the whole run, and
-Spark knows its true size when it plans the joins that follow. The files go when the driver ends.
+Spark knows its true size when it plans the joins that follow. The files go when they are dropped, and
+the rest when the driver ends.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ class Stored:
         self.spark = spark
         self.root = fresh_path(spark, name)
         self.count = 0
+        self.kept: list[tuple[DataFrame, str]] = []
         path = spark._jvm.org.apache.hadoop.fs.Path(self.root)
         self.files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.files.mkdirs(path)
@@ -27,4 +29,12 @@ class Stored:
         self.count += 1
         path = f"{self.root}/{self.count}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.kept.append((stored, path))
+        return stored
+
+    def drop(self, *tables: DataFrame | None) -> None:
+        """Deletes stored tables that nothing reads any more."""
+        for stored, path in [pair for pair in self.kept if any(pair[0] is table for table in tables)]:
+            self.files.delete(self.spark._jvm.org.apache.hadoop.fs.Path(path), True)
+            self.kept = [pair for pair in self.kept if pair[0] is not stored]
