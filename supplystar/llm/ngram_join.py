@@ -1,15 +1,15 @@
 """Documents that share most of their word n-grams, found by vertical partitioning.
 
-All distinct n-grams of the corpus have one global order, the rarest first. That order is cut into
-fragments, and each fragment is worked on by itself: it finds the n-grams that several texts share,
-marks on which of them two texts differ, and counts their common ones. The sums over the fragments
-are a pair's overlap.
+All n-grams of the corpus have one global order, that of their hashes, which is cut into fragments. Each
+fragment is worked on by itself: it finds the n-grams that several texts share, marks on which of them
+two texts differ, and counts their common ones. The sums over the fragments are a pair's overlap.
 
-Nearly all n-grams of a corpus occur in one text only, and the fragments drop them early. What is
-left gives three exact bounds, so few pairs are ever counted:
+Most n-grams occur in one text only, and most texts have many of those. The first few fragments alone
+show that such a text is like no other, so the rest is only looked at for the texts left. These three
+exact bounds then leave few pairs to count:
 
-* two similar sets share one of their first n-grams in the global order (prefix filter);
-* n-grams that no other text has can't be shared, so a text with many of them is like no other;
+* two similar sets share one of their rarest n-grams (prefix filter);
+* an n-gram that no other text has can't be shared;
 * each fragment's n-grams of a set flip bits of one word, and two sets differ in at least as many
   n-grams as they differ in bits.
 
@@ -34,6 +34,8 @@ from supplystar.llm.words import mix, slices
 
 #: The highest bits of an n-gram's hash name its fragment.
 FRAGMENT_BITS = 4
+#: Fragments that every text is judged by. They hold more n-grams than two similar texts may differ in.
+FIRST_FRAGMENTS = 5
 #: Typical members that each list is compared with first.
 HUBS = 4
 #: Sets that a task remembers, so that copies near each other send their n-grams on once.
@@ -45,14 +47,18 @@ def _set_id(values: np.ndarray) -> int:
     return int(mix(np.array([scattered.sum() ^ np.bitwise_xor.reduce(mix(scattered))])).view(np.int64)[0])
 
 
+def _in_first(values: np.ndarray) -> np.ndarray:
+    return values.view(np.uint64) >> np.uint64(64 - FRAGMENT_BITS) < FIRST_FRAGMENTS
+
+
 def _sizes(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = [(len(values), _set_id(values) if len(values) else None) for values in shingle_sets(batch.column("text"), words)]
-        sizes, ids = zip(*sets) if sets else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], names=["doc_id", "n_shingles", "set"])
+        sets = [(len(values), int(_in_first(values).sum()), _set_id(values) if len(values) else None) for values in shingle_sets(batch.column("text"), words)]
+        columns = [pa.array(column, pa.int64()) for column in (zip(*sets) if sets else [()] * 3)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "n_first", "set"])
 
 
-def _ngrams(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ngrams(words: int, only_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: set[int] = set()
     for batch in slices(batches):
         ids, grams = [], []
@@ -60,7 +66,7 @@ def _ngrams(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             if len(values) and (name := _set_id(values)) not in known:
                 known.add(name)
                 ids.append(name)
-                grams.append(values)
+                grams.append(values[_in_first(values)] if only_first else values)
         if grams:
             owners = np.repeat(np.array(ids, np.int64), [len(values) for values in grams])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(owners)], names=["ngram", "set"])
@@ -110,13 +116,22 @@ def ngram_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     store = Stored(documents.sparkSession, "ngram-groups")
     texts = documents.select("doc_id", "text")
-    rows = store.keep(texts.mapInArrow(lambda batches: _sizes(words, batches), "doc_id bigint, n_shingles bigint, set bigint"))
-    sets = store.keep(rows.where("set is not null and doc_id is not null").groupBy("set").agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("doc")))
-    entries = texts.where("doc_id is not null").mapInArrow(lambda batches: _ngrams(words, batches), "ngram bigint, set bigint")
-    # Ranges over both columns also cut up an n-gram that a third of all texts have.
-    in_order = entries.repartitionByRange("ngram", "set").sortWithinPartitions("ngram", "set")
-    shared = store.keep(in_order.mapInArrow(_shared, "ngram bigint, set bigint"))
-    links = _links(shared, sets, percent, store)
+    rows = store.keep(texts.mapInArrow(lambda batches: _sizes(words, batches), "doc_id bigint, n_shingles bigint, n_first bigint, set bigint"))
+    sets = store.keep(rows.where("set is not null and doc_id is not null").groupBy("set").agg(
+        F.max("n_shingles").alias("n"), F.max("n_first").alias("n_first"), F.min("doc_id").alias("doc")))
+
+    def shared(some: DataFrame, only_first: bool) -> DataFrame:
+        entries = some.mapInArrow(lambda batches: _ngrams(words, only_first, batches), "ngram bigint, set bigint")
+        # Ranges over both columns also cut up an n-gram that a third of all texts have.
+        in_order = entries.repartitionByRange("ngram", "set").sortWithinPartitions("ngram", "set")
+        return in_order.mapInArrow(_shared, "ngram bigint, set bigint")
+
+    first = shared(texts.where("doc_id is not null"), True).groupBy("set").agg(F.count("*").alias("common"))
+    # A similar text has all but this many of the n-grams.
+    spare = F.col("n") - F.ceil(F.col("n") * percent / 100)
+    left = store.keep(sets.join(first, "set", "left").where(F.col("n_first") - F.coalesce("common", F.lit(0)) <= spare).select("set", "n", "doc"))
+    some = texts.join(left.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+    links = _links(store.keep(shared(some, False)), left, percent, store)
     groups = components(links, store)
     named = sets.join(groups, sets.set == groups.node, "left").select("set", "doc", F.coalesce("component", "set").alias("component"))
     least = named.groupBy("component").agg(F.min("doc").alias("component_id"))
