@@ -12,6 +12,7 @@ from supplystar import model
 from supplystar.plans import delta, etl, profiling, quality, reports
 from supplystar.plans import star as star_plan
 from supplystar.plans.star import StarTables, build_star
+from supplystar.plans.stored_star import StoredStar
 from supplystar.session import fresh_path
 from supplystar.sources import star_csv
 from supplystar.sources.extract import read_extract
@@ -364,11 +365,36 @@ def delta_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return delta.delta_change_summary(extract(spark, folder), delta_extract(spark, folder))
 
 
+def _stored_star(spark: SparkSession, folder: str, target: str | None) -> StoredStar:
+    stored = StoredStar(spark, target or fresh_path(spark, "star"))
+    stored.create(extract(spark, folder))
+    return stored
+
+
 def incremental_star_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build the star from the extract into ``target``, then apply the later delivery to it."""
-    target = target or fresh_path(spark, "star")
-    etl.write_star(star(spark, folder), target)
-    return delta.incremental_star_refresh(spark, target, delta_extract(spark, folder))
+    stored = _stored_star(spark, folder, target)
+    stored.apply("order_lines_delta", delta_extract(spark, folder))
+    return quality.row_count_audit(stored.tables().as_dict())
+
+
+def _caught_up(spark: SparkSession, folder: str, target: str | None) -> StoredStar:
+    stored = _stored_star(spark, folder, target)
+    for name in ("order_lines_delta", "order_lines_delta_2"):
+        stored.apply(name, read_extract(spark, f"{folder}/{name}.parquet"))
+    return stored
+
+
+def star_catch_up(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The fact after both later deliveries, applied one after the other to the stored star."""
+    return _caught_up(spark, folder, target).tables().fact_orders
+
+
+def withdraw_delivery(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The fact once the first of two applied deliveries is taken back out of the stored star."""
+    stored = _caught_up(spark, folder, target)
+    stored.withdraw("order_lines_delta")
+    return stored.tables().fact_orders
 
 
 # ---------------------------------------------------------------- streams over the extract file

@@ -33,14 +33,23 @@ def tuple_lookup(df: DataFrame, dim: DataFrame, cols: Sequence[str], id_col: str
     return df.join(d, cond, "left").drop(*[f"_k_{c}" for c in cols])
 
 
-def tuple_anti(df: DataFrame, existing: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose tuple is absent from ``existing``, NULLs equal."""
-    e = existing.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
+def _tuple_filter(df: DataFrame, other: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    e = other.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
     cond = None
     for c in cols:
         term = df[c].eqNullSafe(e[f"_k_{c}"])
         cond = term if cond is None else cond & term
-    return df.join(e, cond, "left_anti")
+    return df.join(e, cond, how)
+
+
+def tuple_anti(df: DataFrame, existing: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose tuple is absent from ``existing``, NULLs equal."""
+    return _tuple_filter(df, existing, cols, "left_anti")
+
+
+def tuple_semi(df: DataFrame, wanted: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose tuple is among ``wanted``, NULLs equal."""
+    return _tuple_filter(df, wanted, cols, "left_semi")
 
 
 def missing_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:

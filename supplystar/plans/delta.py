@@ -10,23 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplystar import model
 from supplystar.operators.first_seen import first_appearance, keep_first, keep_last
 from supplystar.operators.lookup import tuple_anti
 from supplystar.operators.numbering import number_by_position
-from supplystar.plans import quality
-from supplystar.plans.etl import read_star, write_star
 from supplystar.plans.star import (
     FACT_SELECT,
     STAGE_SELECT,
     STAR_SQL,
-    StarTables,
     build_dim_customer,
     build_dim_product,
-    build_dim_time,
     build_fact_orders,
     build_staging,
 )
@@ -82,11 +78,6 @@ def extend_dim_shipping(dim_shipping: DataFrame, delivery: DataFrame) -> DataFra
     return extend_numbered(dim_shipping, delivery, model.SHIPPING_TUPLE, "shipping_id")
 
 
-def calendar_of(fact: DataFrame) -> DataFrame:
-    """The calendar of a fact: one row per distinct order day."""
-    return build_dim_time(fact.select("order_date"))
-
-
 def delta_change_summary(extract: DataFrame, delivery: DataFrame) -> DataFrame:
     """Count delivered items that are new, changed or unchanged.
 
@@ -109,33 +100,9 @@ def delta_change_summary(extract: DataFrame, delivery: DataFrame) -> DataFrame:
     return joined.groupBy(change.alias("change")).agg(F.count(F.lit(1)).alias("items"))
 
 
-def refresh_star(star: StarTables, delivery: DataFrame) -> StarTables:
-    """The star after the delivery: upserted fact, extended dimensions, and the calendar
-    of the refreshed fact."""
-    fact = merge_delta_fact(star.fact_orders, delivery)
-    return StarTables(
-        dim_time=calendar_of(fact),
-        dim_customer=merge_delta_dim_customer(star.dim_customer, delivery),
-        dim_product=merge_delta_dim_product(star.dim_product, delivery),
-        dim_location=extend_dim_location(star.dim_location, delivery),
-        dim_shipping=extend_dim_shipping(star.dim_shipping, delivery),
-        fact_orders=fact,
-    )
-
-
-def incremental_star_refresh(spark: SparkSession, target: str, delivery: DataFrame) -> DataFrame:
-    """Apply ``delivery`` to the star stored under ``target`` and return the new row counts.
-
-    The refreshed tables are written as a new version beside the current one, so a stopped run leaves the
-    stored star as it was. Re-running with the same delivery gives the same tables.
-    """
-    write_star(refresh_star(read_star(spark, target), delivery), target)
-    return quality.row_count_audit(read_star(spark, target).as_dict())
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_DELTA_SQL = STAR_SQL + f""", dstg AS (
+DELTA_SQL = STAR_SQL + f""", dstg AS (
   {STAGE_SELECT}
   FROM order_lines_delta
 ), dlast AS (
@@ -151,9 +118,9 @@ _DELTA_SQL = STAR_SQL + f""", dstg AS (
 )
 """
 
-MERGE_DELTA_FACT_SQL = _DELTA_SQL + "SELECT * FROM merged_fact"
+MERGE_DELTA_FACT_SQL = DELTA_SQL + "SELECT * FROM merged_fact"
 
-MERGE_DELTA_DIM_CUSTOMER_SQL = _DELTA_SQL + """
+MERGE_DELTA_DIM_CUSTOMER_SQL = DELTA_SQL + """
 SELECT * FROM dim_customer
 UNION ALL
 SELECT customer_id, customer_fname, customer_lname, customer_segment, customer_country, customer_city,
@@ -162,7 +129,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_row)
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = d.customer_id)
 """
 
-EXTEND_DIM_LOCATION_SQL = _DELTA_SQL + """
+EXTEND_DIM_LOCATION_SQL = DELTA_SQL + """
 SELECT * FROM dim_location
 UNION ALL
 SELECT CAST((SELECT coalesce(max(location_id), 0) FROM dim_location) + row_number() OVER (ORDER BY first_row) AS BIGINT),
@@ -193,35 +160,7 @@ WITH dlast AS (
 SELECT change, count(*) AS items FROM classed GROUP BY change
 """
 
-INCREMENTAL_STAR_REFRESH_SQL = _DELTA_SQL + """, new_customers AS (
-  SELECT DISTINCT customer_id FROM dstg d
-  WHERE NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = d.customer_id)
-), new_products AS (
-  SELECT DISTINCT product_card_id FROM dstg d
-  WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id IS NOT DISTINCT FROM d.product_card_id)
-), new_locations AS (
-  SELECT DISTINCT order_city, order_region, market, latitude, longitude FROM dstg n
-  WHERE NOT EXISTS (
-    SELECT 1 FROM dim_location l
-    WHERE l.order_city IS NOT DISTINCT FROM n.order_city AND l.order_region IS NOT DISTINCT FROM n.order_region
-      AND l.market IS NOT DISTINCT FROM n.market AND l.latitude IS NOT DISTINCT FROM n.latitude
-      AND l.longitude IS NOT DISTINCT FROM n.longitude)
-), new_shipping AS (
-  SELECT DISTINCT shipping_mode, delivery_status, late_delivery_risk FROM dstg n
-  WHERE NOT EXISTS (
-    SELECT 1 FROM dim_shipping s
-    WHERE s.shipping_mode IS NOT DISTINCT FROM n.shipping_mode AND s.delivery_status IS NOT DISTINCT FROM n.delivery_status
-      AND s.late_delivery_risk IS NOT DISTINCT FROM n.late_delivery_risk)
-)
-SELECT 'dim_time' AS table_name, count(DISTINCT CAST(order_date AS DATE)) AS row_count FROM merged_fact
-UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer) + (SELECT count(*) FROM new_customers)
-UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product) + (SELECT count(*) FROM new_products)
-UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location) + (SELECT count(*) FROM new_locations)
-UNION ALL SELECT 'dim_shipping', (SELECT count(*) FROM dim_shipping) + (SELECT count(*) FROM new_shipping)
-UNION ALL SELECT 'fact_orders', count(*) FROM merged_fact
-"""
-
-MERGE_DELTA_DIM_PRODUCT_SQL = _DELTA_SQL + """
+MERGE_DELTA_DIM_PRODUCT_SQL = DELTA_SQL + """
 SELECT * FROM dim_product
 UNION ALL
 SELECT product_card_id, product_name, category_id, category_name, department_id, department_name,
@@ -230,7 +169,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY product_card_id ORDER BY source_
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id IS NOT DISTINCT FROM d.product_card_id)
 """
 
-EXTEND_DIM_SHIPPING_SQL = _DELTA_SQL + """
+EXTEND_DIM_SHIPPING_SQL = DELTA_SQL + """
 SELECT * FROM dim_shipping
 UNION ALL
 SELECT CAST((SELECT coalesce(max(shipping_id), 0) FROM dim_shipping) + row_number() OVER (ORDER BY first_row) AS BIGINT),

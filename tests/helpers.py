@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_lines", "order_lines_delta", "field_dictionary"]
+TABLES = ["order_lines", "order_lines_delta", "order_lines_delta_2", "order_feed", "field_dictionary"]
 
 
 def data_dir(name: str) -> str:

@@ -4,9 +4,10 @@ import pytest
 from helpers import data_dir, sorted_rows
 from pyspark.sql import functions as F
 
-from supplystar import jobs, model
-from supplystar.plans import delta, etl
+from supplystar import jobs
+from supplystar.plans import delta
 from supplystar.plans.star import build_star
+from supplystar.plans.stored_star import StoredStar
 
 
 @pytest.fixture(scope="module")
@@ -53,9 +54,11 @@ def test_known_customers_keep_their_rows(spark, inputs):
 
 def test_refresh_twice_changes_nothing(spark, inputs, scratch_dir):
     extract, delivery = inputs
-    etl.write_star(build_star(extract), scratch_dir)
-    delta.incremental_star_refresh(spark, scratch_dir, delivery).collect()
-    first = {t.name: sorted_rows(getattr(etl.read_star(spark, scratch_dir), t.name)) for t in model.STAR_TABLES}
-    delta.incremental_star_refresh(spark, scratch_dir, delivery).collect()
-    second = {t.name: sorted_rows(getattr(etl.read_star(spark, scratch_dir), t.name)) for t in model.STAR_TABLES}
-    assert first == second
+    stored = StoredStar(spark, scratch_dir)
+    stored.create(extract)
+    stored.apply("later", delivery)
+    first = {name: sorted_rows(df) for name, df in stored.tables().as_dict().items()}
+    stored.apply("later", delivery)
+    assert {name: sorted_rows(df) for name, df in stored.tables().as_dict().items()} == first
+    merged = delta.merge_delta_fact(build_star(extract).fact_orders, delivery)
+    assert sorted_rows(stored.tables().fact_orders.select(merged.columns)) == sorted_rows(merged)
