@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplystar import model
-from supplystar.plans import delta, etl, profiling, quality, reports
+from supplystar.plans import delta, etl, history, profiling, quality, reports
 from supplystar.plans import star as star_plan
 from supplystar.plans.star import StarTables, build_star
 from supplystar.plans.stored_star import StoredStar
 from supplystar.session import fresh_path
-from supplystar.sources import star_csv
+from supplystar.sources import quarantine, star_csv
 from supplystar.sources.extract import read_extract
 from supplystar.streaming import jobs as streams
 
@@ -302,6 +302,10 @@ def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_describe(extract(spark, folder))
 
 
+def profile_describe_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_describe_by_market(extract(spark, folder))
+
+
 def approx_profile_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_profile_quartiles(extract(spark, folder))
 
@@ -390,6 +394,11 @@ def star_catch_up(spark: SparkSession, folder: str, target: str | None = None) -
     return _caught_up(spark, folder, target).tables().fact_orders
 
 
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order line, over the extract and both later deliveries."""
+    return history.order_line_history([read_extract(spark, f"{folder}/{name}.parquet") for name in ("order_lines", "order_lines_delta", "order_lines_delta_2")])
+
+
 def withdraw_delivery(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The fact once the first of two applied deliveries is taken back out of the stored star."""
     stored = _caught_up(spark, folder, target)
@@ -423,3 +432,18 @@ def stream_late_rate_by_market(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dim_customer_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     sink, cp = _stream_paths(spark, "stream-customers")
     return streams.customer_first_seen(spark, folder, sink, cp, file_glob=EXTRACT_FILE)
+
+
+def stream_sales_by_market_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per market and order day from the live feed."""
+    sink, cp = _stream_paths(spark, "stream-market-days")
+    return streams.sales_by_market(spark, folder, sink, cp, file_glob="order_feed.parquet")
+
+
+# ---------------------------------------------------------------- the warehouse
+
+
+def warehouse_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star's acceptable rows into a warehouse of its own, and list the others with their reasons."""
+    location = fresh_path(spark, "warehouse")
+    return quarantine.warehouse_load_quarantine(spark, extract(spark, folder), f"dw_{location.rsplit('-', 1)[-1]}", location)

@@ -140,7 +140,11 @@ def profile_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Quartiles are exact, interpolated between the order statistics around position
     p(n-1), and computed without gathering a column into one task (``exact_quantiles``).
     """
-    cells = numeric_cells(df, columns)
+    return profile_cells(numeric_cells(df, columns))
+
+
+def profile_cells(cells: DataFrame) -> DataFrame:
+    """The statistics of ``profile_describe`` for a long table (column_name, value)."""
     x = F.col("value")
     stats = cells.groupBy("column_name").agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
@@ -155,6 +159,15 @@ def profile_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def profile_describe_by(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """``profile_describe`` for each value of ``by``, NULL being one. A column without values in a group has
+    the count 0 and NULLs. A group that holds most rows is cut up by value like any other."""
+    cells = df.select(F.col(by), *[F.col(c).cast("double").alias(f"_{c}") for c in columns]).unpivot([by], [f"_{c}" for c in columns], "column_name", "value")
+    # Group and column together take the place of the column, and NULL groups are equal inside a struct.
+    cells = cells.select(F.struct(by, F.substring("column_name", 2, 1000).alias("column_name")).alias("column_name"), "value")
+    return profile_cells(cells).select(F.col(f"column_name.{by}").alias(by), "column_name.column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+
+
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Per numeric column: exact count and approximate quartiles (values of the column
     whose rank is within 1/accuracy of the target), in fixed memory per column."""

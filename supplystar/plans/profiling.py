@@ -37,6 +37,11 @@ def profile_describe(extract: DataFrame) -> DataFrame:
     return profile.profile_describe(extract, profile.numeric_columns(extract, PROFILED))
 
 
+def profile_describe_by_market(extract: DataFrame) -> DataFrame:
+    """Summary statistics of every numeric column for each destination market."""
+    return profile.profile_describe_by(extract, profile.numeric_columns(extract, PROFILED), "market")
+
+
 def approx_profile_quartiles(extract: DataFrame) -> DataFrame:
     return profile.approx_quartiles(extract, profile.numeric_columns(extract, PROFILED))
 
@@ -99,6 +104,16 @@ SELECT column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value
 FROM cells GROUP BY column_name
 """
 
+PROFILE_DESCRIBE_BY_MARKET_SQL = f"""
+WITH cells AS (
+  SELECT * FROM (SELECT market, {_ALL_NUM} FROM order_lines) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE market)))
+)
+SELECT market, column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max
+FROM cells GROUP BY market, column_name
+"""
+
 PROFILE_VALUE_COUNTS_SQL = f"""
 WITH cells AS (
   SELECT * FROM (SELECT {", ".join(CATEGORICAL)} FROM order_lines) UNPIVOT (value FOR column_name IN (COLUMNS(*)))

@@ -1,9 +1,11 @@
-"""The warehouse: six typed catalog tables over Parquet, fully replaced on each load.
+"""The warehouse: six typed catalog tables, fully replaced on each load.
 
-Spark's catalog does not enforce primary keys, foreign keys or column lengths, so a
-load runs those checks as queries over the incoming rows and changes nothing unless
-all of them pass. All six tables are then converted and written to a new folder. Only
-when that has succeeded do the catalog's tables move there, the fact last.
+Each load writes its own partition of every table. One small table, ``loads``, lists the loads that were
+finished, and the six names that users query are views of the newest one. So all six switch at once, when
+a load is listed, and a load stopped before that changes nothing they see.
+
+Spark's catalog does not enforce primary keys, foreign keys or column lengths, so a load runs those
+checks as queries over the incoming rows and writes nothing unless all of them pass.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from supplystar import model
 from supplystar.plans import quality
 from supplystar.plans.star import StarTables
+from supplystar.session import fresh_path
 from supplystar.sources import star_csv
-from supplystar.sources.versions import complete, next_version
-
+from supplystar.sources.versions import subfolders
 
 log = logging.getLogger(__name__)
 
@@ -35,22 +37,44 @@ class LoadRejected(RuntimeError):
 
 
 def warehouse_create(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database and the six tables with their warehouse types (idempotent)."""
+    """Create the database, its tables with their warehouse types, and the views (idempotent)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.loads (load BIGINT) USING parquet LOCATION '{location}/loads'")
     for t in model.STAR_TABLES:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({t.warehouse_ddl}) "
-            f"USING parquet LOCATION '{location}/{t.name}'"
-        )
+        partitioned_table(spark, database, location, f"{t.name}_loads", t.warehouse_ddl)
+        columns = ", ".join(f"`{name}`" for name in t.names)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{database}`.`{t.name}` AS SELECT {columns} FROM `{database}`.`{t.name}_loads` "
+                  f"WHERE load = (SELECT max(load) FROM `{database}`.loads)")
+
+
+def partitioned_table(spark: SparkSession, database: str, location: str, name: str, columns: str) -> None:
+    """A table with a partition for each load. One that a catalog forgot is picked up from its files."""
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}, load BIGINT) USING parquet PARTITIONED BY (load) LOCATION '{location}/{name}'")
+        if subfolders(spark, f"{location}/{name}"):
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+
+
+def next_load(spark: SparkSession, database: str) -> int:
+    """The number of the load to come. A stopped load's number is used again, and its rows are replaced."""
+    return (spark.table(f"`{database}`.loads").agg(F.max("load")).first()[0] or 0) + 1
+
+
+def write_load(spark: SparkSession, database: str, name: str, load: int, rows: DataFrame) -> None:
+    spark.sql(f"INSERT OVERWRITE TABLE `{database}`.`{name}` PARTITION (load = {load}) SELECT * FROM {{rows}}", rows=rows)
+
+
+def finish_load(spark: SparkSession, database: str, load: int) -> None:
+    """Makes a fully written load the one that all six views show."""
+    spark.sql(f"INSERT INTO `{database}`.loads VALUES ({load})")
 
 
 def warehouse_refresh(spark: SparkSession, database: str) -> None:
-    """Empty the warehouse: the fact first, then the dimensions, so a reload never
-    duplicates rows and the fact never points at a removed dimension row."""
-    fact = model.FACT_ORDERS
-    order = [fact] + [t for t in model.STAR_TABLES if t.name != fact.name]
-    for t in order:
-        _overwrite(spark, database, t, spark.createDataFrame([], t.ddl))
+    """Empty the warehouse: all six tables at once."""
+    load = next_load(spark, database)
+    for t in model.STAR_TABLES:
+        write_load(spark, database, f"{t.name}_loads", load, spark.createDataFrame([], t.warehouse_ddl))
+    finish_load(spark, database, load)
 
 
 def read_positional(spark: SparkSession, path: str, table: model.StarTable) -> DataFrame:
@@ -95,11 +119,13 @@ def warehouse_load(spark: SparkSession, export_dir: str, database: str, location
 
     Raises ``LoadRejected`` before any table changes when a check fails.
     """
-    incoming = {}
+    incoming, copies = {}, fresh_path(spark, "warehouse-load")
     for t in model.STAR_TABLES:
         path = f"{export_dir}/{t.name}"
         _check_header_width(spark, path, t)
-        incoming[t.name] = read_positional(spark, path, t)
+        # Text is parsed once; all checks and the load itself read the copy.
+        read_positional(spark, path, t).write.parquet(f"{copies}/{t.name}")
+        incoming[t.name] = spark.read.schema(t.ddl).parquet(f"{copies}/{t.name}")
     star = StarTables(**incoming)
     checks = load_checks(star).collect()
     failed = [r.asDict() for r in checks if not r["passed"]]
@@ -107,25 +133,15 @@ def warehouse_load(spark: SparkSession, export_dir: str, database: str, location
         raise LoadRejected(failed, checks)
 
     warehouse_create(spark, database, location)
-    version = next_version(spark, location)
+    load = next_load(spark, database)
     for t in model.STAR_TABLES:
-        typed = quality.conform_types(incoming[t.name], t)
-        stored = spark.table(f"`{database}`.`{t.name}`").schema
-        typed.select(*[F.col(f.name).cast(f.dataType) for f in stored]).write.parquet(f"{version}/{t.name}")
-    complete(spark, version)
-    for t in sorted(model.STAR_TABLES, key=lambda t: t.name == model.FACT_ORDERS.name):
-        spark.sql(f"ALTER TABLE `{database}`.`{t.name}` SET LOCATION '{version}/{t.name}'")
-        spark.catalog.refreshTable(f"`{database}`.`{t.name}`")
+        write_load(spark, database, f"{t.name}_loads", load, quality.conform_types(incoming[t.name], t))
+    finish_load(spark, database, load)
     counts = quality.row_count_audit(warehouse_tables(spark, database).as_dict()).collect()
     log.info("rows loaded: %s", {row["table_name"]: row["row_count"] for row in counts})
     return spark.createDataFrame(checks, CHECK_SCHEMA)
 
 
-def _overwrite(spark: SparkSession, database: str, table: model.StarTable, df: DataFrame) -> None:
-    conformed = quality.conform_types(df, table)
-    conformed.write.insertInto(f"`{database}`.`{table.name}`", overwrite=True)
-
-
 def warehouse_tables(spark: SparkSession, database: str) -> StarTables:
     """Open the six warehouse tables."""
     return StarTables(**{t.name: spark.table(f"`{database}`.`{t.name}`") for t in model.STAR_TABLES})

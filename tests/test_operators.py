@@ -118,3 +118,15 @@ def test_sort_rows_orders_days_upward(spark):
     star = build_star(jobs.extract(spark, data_dir("sf0.001")))
     days = [r.date_id for r in sort_rows(star.dim_time, ["date_id"]).collect()]
     assert days == sorted(days)
+
+
+def test_statistics_by_group_equal_percentiles(spark):
+    """One group has nearly all rows, one is NULL and one has no values."""
+    group = "case when id % 50 = 0 then null when id % 50 = 1 then 'empty' when id % 50 = 2 then 'small' else 'large' end"
+    df = spark.range(30_000).selectExpr(f"{group} as g", "cast(pmod(xxhash64(id), 977) as int) as x", "cast(id as double) as y").selectExpr("g", "if(g = 'empty', null, x) as x", "y")
+    found = {(r.g, r.column_name): tuple(r)[2:] for r in profile.profile_describe_by(df, ["x", "y"], "g").collect()}
+    assert len(found) == 8
+    for c in "xy":
+        for r in df.groupBy("g").agg(F.count(c), F.avg(c), F.stddev(c), F.min(c), F.percentile(c, [0.25, 0.5, 0.75]), F.max(c)).collect():
+            want = (*r[1:5], *(r[5] or [None] * 3), r[6])
+            assert found[r.g, c] == pytest.approx(want)
