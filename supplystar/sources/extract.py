@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplystar import model
+from supplystar.sources.csv_records import csv_records, header_names, read_csv
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -19,75 +20,31 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return extract
 
 
-def read_extract_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "ISO-8859-1",
-    multi_line: bool = False,
-) -> DataFrame:
-    """The extract as delivered: CSV with a header, columns bound by header name and
-    cast to their declared types, file order kept in ``source_row``.
+OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": ""}
 
-    A line with the wrong number of fields fails the read (FAILFAST over the full
-    header width). Empty fields read as NULL; other text is kept exactly, spaces
-    included. When the file has no ``source_row`` column, one is numbered from the
-    position of each line in its file. ``multi_line`` is needed only for quoted line
-    breaks, and makes each file a single task.
+
+def read_extract_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """The extract as delivered: CSV with a header, columns bound by header name and cast to their
+    declared types, file order kept in ``source_row``.
+
+    A record with the wrong number of fields fails the read. Empty fields read as NULL; other text is kept
+    exactly, spaces and line breaks included. When the file has no ``source_row`` column, records are
+    numbered from 1 in file order.
     """
-    header = (
-        spark.read.option("header", False).option("encoding", encoding).option("escape", '"')
-        .option("multiLine", multi_line).csv(path).limit(1).collect()
-    )
-    names = [str(v) for v in header[0]] if header else []
+    names = header_names(spark, path, encoding)
     declared = dict(model.EXTRACT_COLUMNS)
     unknown = [n for n in names if n not in declared]
     if unknown:
         raise ValueError(f"extract header has undeclared columns: {unknown}")
     # Every field as text first, so a number never loses leading zeros or precision on read.
     schema = ", ".join(f"`{n}` string" for n in names)
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-    def typed_col(n: str):
-        text = F.col(n)
-        if declared[n] == "string":
-            return F.when(text != "", text).alias(n)
-        return text.cast(declared[n]).alias(n)
-
-    typed = raw.select(*[typed_col(n) for n in names])
-    if model.ORDER_COLUMN not in names:
-        typed = _number_lines(raw, typed)
-    return typed.select(*[F.col(n) for n, _ in model.EXTRACT_COLUMNS if n in typed.columns])
+    if model.ORDER_COLUMN in names:
+        raw = read_csv(spark, path, schema, OPTIONS, encoding)
+    else:
+        raw = csv_records(spark, path, schema, OPTIONS, encoding).select(F.col("record").alias(model.ORDER_COLUMN), "fields.*")
 
+    def typed(n: str):
+        text = F.col(n)
+        return (F.when(text != "", text) if declared[n] == "string" else text.cast(declared[n])).alias(n)
 
-def _number_lines(raw: DataFrame, typed: DataFrame) -> DataFrame:
-    """Number lines 1..N in file order, without sorting the lines.
-
-    Each line knows its file, the start of its split and a per-task increasing id that
-    is consecutive within the split. Lines are counted per split; a running total over
-    that small table (one row per split, about input size / split size) gives each split's
-    offset, and a line's number is the offset plus its place in the split.
-    """
-    pos = typed.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    splits = pos.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    running = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = splits.select("_file", "_block", "_first", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    numbered = pos.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
-        model.ORDER_COLUMN, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("long")
-    )
-    return numbered.drop("_file", "_block", "_mono", "_first", "_offset")
+    return raw.select(*[typed(n) for n, _ in model.EXTRACT_COLUMNS if n in raw.columns])

@@ -20,6 +20,7 @@ from supplystar.plans import quality
 from supplystar.plans.star import StarTables
 from supplystar.session import fresh_path
 from supplystar.sources import star_csv
+from supplystar.sources.csv_records import header_names, read_csv
 from supplystar.sources.versions import subfolders
 
 log = logging.getLogger(__name__)
@@ -80,25 +81,12 @@ def warehouse_refresh(spark: SparkSession, database: str) -> None:
 def read_positional(spark: SparkSession, path: str, table: model.StarTable) -> DataFrame:
     """A CSV folder read by position (the header line is skipped, not used to bind),
     every field as text; a line with a different number of fields fails the read."""
-    schema = ", ".join(f"`{n}` string" for n in table.names)
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("mode", "FAILFAST")
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", star_csv.EMPTY_MARK)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    raw = read_csv(spark, path, ", ".join(f"`{n}` string" for n in table.names), star_csv.READ_OPTIONS)
     return raw.select(*[star_csv.typed_text(n, t) for n, t in table.columns])
 
 
 def _check_header_width(spark: SparkSession, path: str, table: model.StarTable) -> None:
-    first = spark.read.option("header", "false").option("escape", '"').csv(path).limit(1).collect()
-    width = len(first[0]) if first else len(table.names)
+    width = len(header_names(spark, path)) or len(table.names)
     if width != len(table.names):
         raise ValueError(f"{table.name}: file has {width} columns, the table declares {len(table.names)}")
 

@@ -52,3 +52,31 @@ def test_a_line_with_missing_fields_fails_the_read(spark, scratch_dir):
         f.write("\n".join(lines) + "\n")
     with pytest.raises(Exception):
         read_extract_csv(spark, f"{scratch_dir}/bad").collect()
+    with pytest.raises(Exception):
+        read_extract_csv(spark, f"{scratch_dir}/bad").select("order_id").collect()
+
+
+# Made-up addresses with line breaks and quotes in odd places.
+STREETS = ["1 Elm\r\nRoad", 'a "b"\nc', '"\n"', "\n\nx", 'plain', "ends\n", None, '5", Rue\n,"']
+
+
+@pytest.mark.parametrize("positions", [True, False])
+def test_line_breaks_in_fields_are_read_by_many_tasks(spark, scratch_dir, positions):
+    rows = [{**EDGE_ROWS[0], "source_row": i + 1, "order_item_id": i, "customer_street": STREETS[i * 7 % 8]} for i in range(400)]
+    extract = make_extract(spark, rows)
+    names = [n for n, _ in model.EXTRACT_COLUMNS if positions or n != model.ORDER_COLUMN]
+    write_latin1(extract.orderBy(model.ORDER_COLUMN), scratch_dir, names)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert len(spark.read.text(scratch_dir).inputFiles()) == 1 and spark.read.text(scratch_dir).rdd.getNumPartitions() > 10
+        assert sorted_rows(read_extract_csv(spark, scratch_dir)) == sorted_rows(extract)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_short_record_among_line_breaks_fails_the_read(spark, scratch_dir):
+    os.makedirs(scratch_dir.removeprefix("file:"))
+    with open(f"{scratch_dir.removeprefix('file:')}/one.csv", "w") as f:
+        f.write('order_id,customer_street,sales\n1,"a\nb",2.5\n2,"c\nd"\n')
+    with pytest.raises(Exception):
+        read_extract_csv(spark, scratch_dir).select("order_id").collect()

@@ -162,6 +162,16 @@ def test_star_tables_round_trip_through_csv(spark, scratch_dir):
     assert isinstance(back, StarTables)
 
 
+def test_line_breaks_survive_the_export(spark, scratch_dir):
+    """Made-up addresses over several lines."""
+    star = build_star(make_extract(spark, changed(EDGE_ROWS, 0, customer_street='1 Elm\r\n"Road"\n', order_city="Two\nlines")))
+    counts = {r.table_name: r.row_count for r in star_csv.export_star_csv(star, scratch_dir).collect()}
+    assert counts == {name: df.count() for name, df in star.as_dict().items()}
+    back = star_csv.read_star_exports(spark, scratch_dir)
+    for name, df in star.as_dict().items():
+        assert sorted_rows(getattr(back, name)) == sorted_rows(df), name
+
+
 def test_refresh_empties_every_warehouse_table(spark, scratch_dir):
     star = build_star(make_extract(spark, EDGE_ROWS))
     star_csv.export_star_csv(star, f"{scratch_dir}/export").collect()
