@@ -9,6 +9,7 @@ broadcast, in blocks of bounded size, and look their n-grams up in one block aft
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ from supplystar.llm.stored import Stored
 from supplystar.llm.words import mix, slices, text_bytes, words_of
 
 SLICES = 1 << 12
-BITS_PER_TOKEN = 8
+#: Bits of the filter for each entry of a word, and for each pair of words read. A pair met again adds few entries.
+BITS_PER_WORD = 16
+BITS_PER_PAIR = 8
 #: Of the filter, this much is in a worker's memory at a time.
 BLOCK_BYTES = 192 << 20
 #: Text that is looked up together if there are several blocks, as each is loaded anew.
@@ -145,14 +148,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def _looked_up(blocks: list[tuple[int, Broadcast]], bits: int, *probes: np.ndarray) -> list[np.ndarray]:
+def _looked_up(blocks: list[tuple[int, Broadcast]], bits: list[int], *probes: np.ndarray) -> list[np.ndarray]:
     """Rounded counts of words and of pairs, from the blocks that hold their parts."""
     counts = [np.zeros(len(keys)) for keys in probes]
     for first, block in blocks:
         held = block.value
         for kind, keys in enumerate(probes):
-            here = np.flatnonzero((_part(keys) >= first) & (_part(keys) < first + held.shape[1]))
-            counts[kind][here] = counts_in(held[kind].reshape(-1), bits, keys[here], first)
+            here = np.flatnonzero((_part(keys) >= first) & (_part(keys) < first + len(held[kind])))
+            counts[kind][here] = counts_in(held[kind].reshape(-1), bits[kind], keys[here], first)
         if len(blocks) > 1:
             del held, block._value  # else the worker would keep every block
     return counts
@@ -182,7 +185,8 @@ def language_model_scores(documents: DataFrame, held_out_share: int = 7, held_ou
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
     words = store.keep(_by_part(training, pairs=False).mapInArrow(word_counts, "word bigint, n bigint"))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    entries = F.sum(F.floor(F.log2("n") + 1e-9) + 1)
+    total, distinct, entries = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(entries, F.lit(0))).first()
     # Fewer than FREQUENT words can be as frequent as this, whatever the corpus.
     least = total // FREQUENT + 1
     frequent = words.where(F.col("n") >= least).toArrow()
@@ -190,23 +194,23 @@ def language_model_scores(documents: DataFrame, held_out_share: int = 7, held_ou
     order = np.argsort(known)
     known, known_counts = known[order], frequent.column("n").to_numpy()[order]
 
-    bits = max(BITS_PER_TOKEN * total // SLICES // 8 * 8, 64)
-    step = min(max(BLOCK_BYTES // (2 * bits // 8), 1), SLICES)
+    bits = [max(size // SLICES // 8 * 8, 64) for size in (BITS_PER_WORD * entries, BITS_PER_PAIR * total)]
+    step = min(max(BLOCK_BYTES // (sum(bits) // 8), 1), SLICES)
 
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filled(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, keys, counts in _merged(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([filter_slice(part, keys, counts, bits)], pa.binary())], names=["part", "held"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([filter_slice(part, keys, counts, size)], pa.binary())], names=["part", "held"])
 
-    filters = [_by_part(training, pairs).mapInArrow(filled, "part int, held binary") for pairs in (False, True)]
+    filters = [_by_part(training, pairs).mapInArrow(partial(filled, bits[pairs]), "part int, held binary") for pairs in (False, True)]
     if step < SLICES:
         filters = [store.keep(parts) for parts in filters]
     blocks = []
     for begin in range(0, SLICES, step):
-        held = np.zeros((2, min(step, SLICES - begin), bits // 8), np.uint8)
+        held = [np.zeros((min(step, SLICES - begin), size // 8), np.uint8) for size in bits]
         for kind, parts in enumerate(filters):
             parts = (parts.where(F.col("part").between(begin, begin + step - 1)) if step < SLICES else parts).toArrow()
             for part, some in zip(parts.column("part").to_pylist(), parts.column("held")):
-                held[kind, part - begin] = np.frombuffer(some.as_buffer(), np.uint8)
+                held[kind][part - begin] = np.frombuffer(some.as_buffer(), np.uint8)
         blocks.append((begin, spark.sparkContext.broadcast(held)))
     words_known = spark.sparkContext.broadcast((known, known_counts))
     log_base = float(np.log10(total + distinct + 1))
