@@ -144,6 +144,7 @@ def _links(shared: DataFrame, sets: DataFrame, percent: int, store: Stored) -> D
     """Confirmed links (a, b) between sets, enough to connect each group."""
     frequency = shared.groupBy("ngram").agg(F.count("*").alias("frequency")).where("frequency > 1")
     ranked = store.keep(shared.join(frequency, "ngram"))
+    store.drop(shared)
     owned = ranked.groupBy("set").agg(F.count("*").alias("common"), F.sort_array(F.collect_list(F.struct("frequency", "ngram"))).alias("order"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("common"))
     live = owned.join(sets, "set").where(first > 0).select(
@@ -153,6 +154,7 @@ def _links(shared: DataFrame, sets: DataFrame, percent: int, store: Stored) -> D
     fragment = F.shiftrightunsigned("ngram", 64 - FRAGMENT_BITS).cast("int")
     pieces = store.keep(ranked.join(live.select("set"), "set").groupBy("set", fragment.alias("fragment")).agg(
         F.collect_list("ngram").alias("ngrams"), F.expr("bit_xor(shiftleft(1L, cast(ngram & 63 as int)))").alias("bits")))
+    store.drop(ranked)
     bits = F.array(*[F.coalesce(F.max(F.when(F.col("fragment") == i, F.col("bits"))), F.lit(0)) for i in range(1 << FRAGMENT_BITS)])
     members = live.join(pieces.groupBy("set").agg(bits.alias("bits")), "set").select("set", "n", "common", "bits", F.explode("first").alias("ngram"))
     lists = members.groupBy("ngram").agg(F.count("*").alias("members")).where("members > 1").select("ngram")
@@ -171,6 +173,7 @@ def _links(shared: DataFrame, sets: DataFrame, percent: int, store: Stored) -> D
     sizes = placed.groupBy("ngram", "group").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("ngram").agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     placed = store.keep(placed.join(mixed.select("ngram", "main"), "ngram"))
+    store.drop(members)
     outside = placed.where("group != main").select("ngram", *_side("", "a"), F.col("group").alias("group_a"))
     everyone = placed.select("ngram", *_side("", "b"), F.col("group").alias("group_b"), "main")
     apart = outside.join(everyone, "ngram").where("group_a != group_b and (group_b = main or a < b)").where(_possible(percent))
