@@ -8,9 +8,12 @@ such runs (sets within one sketch always do), while texts that share only a pass
 A list may hold a third of the corpus, most of it copies of one text, so its members are not all
 paired with each other. Each list names a few hubs, the members found in the most and longest lists,
 and pairs every member with those. That joins nearly all of a group; members of a list that are still
-in different groups are then paired with each other, so that no link is missed. The union of two
-sketches estimates a pair's similarity and drops the hopeless ones; exact similarity on the full
-sets, taken from the texts again, confirms the rest.
+in different groups are then paired with each other, so that no link is missed.
+
+A list's members bring their set sizes and 1,024 bits each, where every shingle flips one bit. Two sets
+differ in at least as many shingles as they differ in bits, so most pairs that are not similar enough are
+never made. The union of two sketches estimates the similarity of the others and drops the hopeless ones;
+exact similarity on the full sets, taken from the texts again, confirms the rest.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from supplystar.llm.stored import Stored
 from supplystar.llm.words import mix, slices, text_bytes, words_of
 
 SKETCH = 32
+#: 64-bit words of the bits that a document's shingles flip.
+FLIPS = 16
 HUBS = 8
 #: Members of a list that one join key holds; longer lists are spread over several.
 SHARE = 2_000
@@ -61,17 +66,21 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 def _sketches(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sizes, keys, sketches = [], [], []
+        sizes, keys, sketches, flips = [], [], [], []
         for values in shingle_sets(batch.column("text"), words):
             sizes.append(len(values))
             scattered = mix(values.view(np.uint64))
             keys.append(np.array([scattered.sum(), np.bitwise_xor.reduce(mix(scattered))], np.uint64).tobytes())
             sketches.append(values[:SKETCH])
+            flips.append(np.packbits(np.bincount(values & (64 * FLIPS - 1), minlength=64 * FLIPS) & 1).view(np.int64))
         ends = np.cumsum([0, *map(len, sketches)], dtype=np.int32)
         flat = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
+        bits = np.concatenate(flips) if flips else np.zeros(0, np.int64)
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, FLIPS, dtype=np.int32)), pa.array(bits))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-            names=["doc_id", "n_shingles", "set_key", "sketch"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
+            names=["doc_id", "n_shingles", "set_key", "sketch", "bits"],
         )
 
 
@@ -95,15 +104,15 @@ def _confirmed(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> I
                 sets.clear()
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b, estimate) of documents worth comparing: list members with their lists' hubs."""
+def _list_entries(sets: DataFrame) -> DataFrame:
+    """The inverted lists: a row (run, doc_id, n, bits) for every run of values in a document's sketch."""
     value = lambda i: F.col("sketch")[i]
     triples = F.transform(F.sequence(F.lit(2), F.size("sketch") - 1), lambda i: F.xxhash64(value(i - 2), value(i - 1), value(i)))
     pairs = F.transform(F.sequence(F.lit(1), F.size("sketch") - 1), lambda i: F.xxhash64(value(i - 1), value(i)))
     nothing = F.array().cast("array<bigint>")
     # Of sets of four and five shingles that differ in one, some share a run of two only.
     runs = F.concat(F.when(F.size("sketch") >= 3, triples).otherwise(nothing), F.when(F.size("sketch").between(2, 5), pairs).otherwise(nothing))
-    return sets.select("doc_id", F.explode(runs).alias("run"))
+    return sets.select("doc_id", F.col("n_shingles").alias("n"), "bits", F.explode(F.array_distinct(runs)).alias("run"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -123,10 +132,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     documents = documents.select("doc_id", "text")
     rows = store.keep(documents.mapInArrow(
         lambda batches: _sketches(shingle_words, batches),
-        "doc_id bigint, n_shingles bigint, set_key binary, sketch array<bigint>",
+        "doc_id bigint, n_shingles bigint, set_key binary, sketch array<bigint>, bits array<bigint>",
     ))
     known = rows.where("n_shingles > 0 and doc_id is not null")
-    sets = store.keep(known.groupBy("set_key", "n_shingles").agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
+    sets = store.keep(known.groupBy("set_key", "n_shingles").agg(F.min(F.struct("doc_id", "sketch", "bits")).alias("first"))
                       .select("set_key", "n_shingles", "first.*"))
     links = store.keep(_links(documents, sets, shingle_words, percent, store))
     groups = components(links, store)
@@ -139,16 +148,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
-def _similar_size(percent: int) -> Column:
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+def _side(x: str, of: str = "") -> list[Column]:
+    return [F.col(f"{of}doc_id").alias(x), *[F.col(f"{of}{name}").alias(f"{name}_{x}") for name in ("n", "bits")]]
+
+
+def _possible(percent: int) -> Column:
+    """Whether two sets may be similar enough, by their sizes and flipped bits."""
+    both = F.col("n_a") + F.col("n_b")
+    overlap = F.ceil(both * percent / (100 + percent) - 1e-6)
+    flipped = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(FLIPS)), F.lit(0))
+    return (F.least("n_a", "n_b") >= overlap) & (flipped <= both - 2 * overlap)
 
 
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, estimate) of the pairs whose set sizes and sketches allow the similarity asked for."""
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    """(a, b, estimate) of the pairs whose sketches allow the similarity asked for."""
+    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(_similar_size(percent))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.select("a", "b", (shared / F.size(union)).alias("estimate")).where(F.col("estimate") >= LEAST_ESTIMATE * percent / 80)
 
 
@@ -158,15 +175,14 @@ def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, perc
     The largest group of a list is not paired within itself, so a list costs as many comparisons as
     members outside that group times members.
     """
-    placed = members.select("run", "doc_id").join(groups, members.doc_id == groups.node, "left").select("run", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    placed = members.join(groups, members.doc_id == groups.node, "left").select("run", "doc_id", "n", "bits", F.coalesce("component", "doc_id").alias("group"))
     counts = placed.groupBy("run", "group").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("run").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    placed = placed.join(mixed.select("run", "main", F.floor(F.col("n") / SHARE).alias("last")), "run")
-    placed = store.keep(placed.join(sets.select("doc_id", "n_shingles"), "doc_id"))
-    side = lambda x: [F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}"), F.col("n_shingles").alias(f"n_{x}")]
+    placed = store.keep(placed.join(mixed.select("run", "main", F.floor(F.col("n") / SHARE).alias("last")), "run"))
+    side = lambda x: [*_side(x), F.col("group").alias(f"group_{x}")]
     outside = placed.where("group != main").select("run", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("part"), *side("a"))
     everyone = placed.select("run", F.pmod(F.xxhash64("doc_id"), F.col("last") + 1).alias("part"), "main", *side("b"))
-    pairs = outside.join(everyone, ["run", "part"]).where("group_a != group_b and (group_b = main or a < b)").where(_similar_size(percent))
+    pairs = outside.join(everyone, ["run", "part"]).where("group_a != group_b and (group_b = main or a < b)").where(_possible(percent))
     pairs = store.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return _promising(pairs, sets, percent).select("a", "b")
 
@@ -178,19 +194,16 @@ def _links(documents: DataFrame, sets: DataFrame, shingle_words: int, percent: i
     comparing. Then come the other pairs with hubs between two groups, and last all other pairs between
     two groups.
     """
-    members = _candidates(sets)
-    lists = members.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    members = _list_entries(sets)
+    lists = members.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
     members = store.keep(members.join(lists, "run"))
-    weights = members.groupBy("doc_id").agg(F.round(F.sum(F.log("n")), 6).alias("weight"))
-    members = store.keep(members.join(weights, "doc_id").select("run", "doc_id", "weight"))
+    weights = members.groupBy("doc_id").agg(F.round(F.sum(F.log("members")), 6).alias("weight"))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))
-    best = F.struct("weight", (-F.col("doc_id")).alias("doc"))
-    hubs = members.groupBy("run").agg(F.array(*[F.max(F.when(slot == i, best)) for i in range(HUBS)]).alias("hubs"))
-    hubs = store.keep(hubs.select("run", F.transform(F.filter("hubs", lambda h: h.isNotNull()), lambda h: -h["doc"]).alias("hubs")))
-    pairs = (
-        members.join(hubs, "run").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
-        .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    )
+    best = F.struct("weight", (-F.col("doc_id")).alias("last"), "doc_id", "n", "bits")
+    hubs = members.join(weights, "doc_id").groupBy("run").agg(F.array(*[F.max(F.when(slot == i, best)) for i in range(HUBS)]).alias("hubs"))
+    hubs = hubs.select("run", F.explode(F.filter("hubs", lambda h: h.isNotNull())).alias("hub")).select("run", *_side("b", "hub."))
+    pairs = members.select("run", *_side("a")).join(hubs, "run").where("a != b").where(_possible(percent))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = store.keep(_promising(pairs, sets, percent))
 
     def confirmed(some: DataFrame) -> DataFrame:
