@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplystar import model
-from supplystar.plans import delta, etl, history, profiling, quality, reports
+from supplystar.plans import buying, dashboards, delta, etl, forecast, history, profiling, quality, reports
 from supplystar.plans import star as star_plan
 from supplystar.plans.star import StarTables, build_star
 from supplystar.plans.stored_star import StoredStar
@@ -406,6 +406,29 @@ def withdraw_delivery(spark: SparkSession, folder: str, target: str | None = Non
     return stored.tables().fact_orders
 
 
+# ---------------------------------------------------------------- customers, baskets and forecasts
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ordered together, and how much more often than chance would have it."""
+    return buying.products_bought_together(star(spark, folder).fact_orders)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month buy again later, and for how much."""
+    return buying.customer_retention(star(spark, folder).fact_orders)
+
+
+def dashboard_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The pages' totals for every choice of filters, stored under ``target`` for dashboards to read."""
+    return dashboards.store_totals(spark, dashboards.dashboard_totals(star(spark, folder)), target or fresh_path(spark, "dashboard-totals"))
+
+
+def late_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the later delivery's new orders are to arrive late."""
+    return forecast.late_order_forecast(extract(spark, folder), delta_extract(spark, folder))
+
+
 # ---------------------------------------------------------------- streams over the extract file
 
 
@@ -440,6 +463,12 @@ def stream_sales_by_market_window(spark: SparkSession, folder: str) -> DataFrame
     return streams.sales_by_market(spark, folder, sink, cp, file_glob="order_feed.parquet")
 
 
+def stream_feed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The live feed's lines, each stored once."""
+    sink, cp = _stream_paths(spark, "stream-feed-once")
+    return streams.feed_once(spark, folder, sink, cp, file_glob="order_feed.parquet")
+
+
 # ---------------------------------------------------------------- the warehouse
 
 
