@@ -7,11 +7,34 @@ the rest when the driver ends.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplystar.session import fresh_path
 
 
+#: For each block of ``working_tables`` that is open, what was stored in it.
+_open: list[list[Stored]] = []
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Deletes, at the end of the block, the tables of every ``Stored`` that was made in it.
+
+    Results that read those tables must have been written by then.
+    """
+    made: list[Stored] = []
+    _open.append(made)
+    try:
+        yield
+    finally:
+        _open.pop()
+        for store in made:
+            store.files.delete(store.path, True)
+
+
 class Stored:
     """Keeps intermediate tables of one run under a new folder of their own."""
 
@@ -20,10 +43,12 @@ class Stored:
         self.root = fresh_path(spark, name)
         self.count = 0
         self.kept: list[tuple[DataFrame, str]] = []
-        path = spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        self.files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.files.mkdirs(path)
-        self.files.deleteOnExit(path)
+        self.path = spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        self.files = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.files.mkdirs(self.path)
+        self.files.deleteOnExit(self.path)
+        if _open:
+            _open[-1].append(self)
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.count += 1
