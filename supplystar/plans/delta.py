@@ -78,26 +78,26 @@ def extend_dim_shipping(dim_shipping: DataFrame, delivery: DataFrame) -> DataFra
     return extend_numbered(dim_shipping, delivery, model.SHIPPING_TUPLE, "shipping_id")
 
 
+def _fingerprinted(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each line's item and position, and 128 bits that are equal if all ``columns`` are, NULLs included."""
+    values = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return lines.select(ITEM, ORDER, *[F.xxhash64(F.lit(i), *values).alias(f"print_{i}") for i in range(2)])
+
+
 def delta_change_summary(extract: DataFrame, delivery: DataFrame) -> DataFrame:
     """Count delivered items that are new, changed or unchanged.
 
-    An item's last delivery row is compared, column by column with NULLs equal, with
-    its first row in the current extract. Only extract rows of delivered items are read
-    into the comparison (a semi-join first), so the extract is never regrouped whole.
+    An item's last delivery row is compared, over all columns with NULLs equal, with its first row in the
+    current extract. Rows are compared by fingerprints, so no line is moved whole.
     """
-    latest = latest_items(delivery)
     compared = [c for c in extract.columns if c not in (ORDER, ITEM)]
-    relevant = extract.join(latest.select(ITEM), ITEM, "left_semi")
-    firsts = keep_first(relevant, [ITEM], compared, ORDER).select(
-        ITEM, *[F.col(c).alias(f"_old_{c}") for c in compared], F.lit(True).alias("_found")
-    )
-    joined = latest.join(firsts, ITEM, "left")
-    same = None
-    for c in compared:
-        term = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        same = term if same is None else same & term
+    prints = ["print_0", "print_1"]
+    latest = keep_last(_fingerprinted(delivery, compared), [ITEM], prints, ORDER)
+    firsts = keep_first(_fingerprinted(extract, compared), [ITEM], prints, ORDER).select(
+        ITEM, *[F.col(c).alias(f"_old_{c}") for c in prints], F.lit(True).alias("_found"))
+    same = F.col("print_0").eqNullSafe(F.col("_old_print_0")) & F.col("print_1").eqNullSafe(F.col("_old_print_1"))
     change = F.when(F.col("_found").isNull(), "new").when(same, "unchanged").otherwise("changed")
-    return joined.groupBy(change.alias("change")).agg(F.count(F.lit(1)).alias("items"))
+    return latest.join(firsts, ITEM, "left").groupBy(change.alias("change")).agg(F.count(F.lit(1)).alias("items"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
