@@ -6,7 +6,7 @@ this table instead of the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplystar.plans.star import STAR_JOIN_VIEW_SQL, StarTables, with_calendar
@@ -16,28 +16,41 @@ FILTERS = ("year", "category_name", "market", "shipping_mode")
 SUMS = ("lines", "sales", "profit", "delay_days", "delays", "shipping_days", "shippings")
 
 
+def _chosen(name: str, fields: Column, value: Column) -> Column:
+    """The value of a filter field if it is in the set ``fields``."""
+    return F.when(F.getbit(fields, F.lit(FILTERS.index(name))) == 1, value).alias(name)
+
+
 def dashboard_totals(star: StarTables) -> DataFrame:
     """A row for each set of filter fields and combination of their values; NULL is a value like others.
 
-    An order with lines in several combinations counts once in each. To count orders without moving them
-    for all 16 sets, lines are summed per order first, and each order's sums stay in one place until all
-    sets are made of them.
+    An order with lines in several combinations counts once in each. Sums are made of totals by product, and
+    orders are counted where the distinct combinations of each lie, so lines move once whatever the number
+    of sets.
     """
     lines = with_calendar(star, star.fact_orders, ["year"])
-    summed = lines.groupBy("order_id", "product_id", "year", "market", "shipping_mode").agg(
+    categories = star.dim_product.where(F.col("product_id").isNotNull()).select("product_id", "category_name")
+    summed = lines.groupBy("product_id", "year", "market", "shipping_mode").agg(
         F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum("order_profit").alias("profit"),
         F.sum("delay_days").alias("delay_days"), F.count("delay_days").alias("delays"),
-        F.sum("days_shipping_real").alias("shipping_days"), F.count("days_shipping_real").alias("shippings"),
-        F.coalesce(F.max(F.col("late_delivery_risk") == 1), F.lit(False)).alias("late"))
-    categories = star.dim_product.where(F.col("product_id").isNotNull()).select("product_id", "category_name")
-    orders = summed.join(categories, "product_id", "left").repartition("order_id")
-    sets = orders.withColumn("fields", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(FILTERS) - 1))))
+        F.sum("days_shipping_real").alias("shipping_days"), F.count("days_shipping_real").alias("shippings"))
+    all_sets = F.sequence(F.lit(0), F.lit(2 ** len(FILTERS) - 1))
+    sums = summed.join(categories, "product_id", "left").withColumn("fields", F.explode(all_sets))
+    sums = sums.select("fields", *[_chosen(name, F.col("fields"), F.col(name)) for name in FILTERS], *SUMS)
+
+    late = F.coalesce(F.col("late_delivery_risk") == 1, F.lit(False)).alias("late")
+    ordered = lines.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "year", "market", "shipping_mode", late)
+    orders = ordered.join(categories, "product_id", "left").groupBy("order_id").agg(F.collect_set(F.struct(*FILTERS, "late")).alias("found"))
+    # Late combinations are listed once more, without regard to lateness, so that each kind is counted by itself.
+    both = F.concat(F.transform("found", lambda c: c.withField("late", F.lit(False))), F.filter("found", lambda c: c["late"]))
+    in_set = lambda fields: F.array_distinct(F.transform("both", lambda c: F.struct(
+        fields.alias("fields"), *[_chosen(name, fields, c[name]) for name in FILTERS], c["late"].alias("late"))))
+    counted = orders.select(both.alias("both")).select(F.explode(F.flatten(F.transform(all_sets, in_set))).alias("c")).select("c.*")
+    counted = counted.groupBy("fields", *FILTERS).agg(F.count_if(~F.col("late")).alias("orders"), F.count_if("late").alias("late_orders"))
+
+    totals = sums.unionByName(counted, allowMissingColumns=True).groupBy("fields", *FILTERS).agg(
+        *[F.sum(name).alias(name) for name in SUMS], *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("orders", "late_orders")])
     chosen = {name: F.getbit("fields", F.lit(i)) == 1 for i, name in enumerate(FILTERS)}
-    sets = sets.withColumns({name: F.when(chosen[name], F.col(name)) for name in FILTERS})
-    sums = [F.sum(name).alias(name) for name in SUMS]
-    by_order = sets.groupBy("order_id", "fields", *FILTERS).agg(*sums, F.max("late").alias("late"))
-    totals = by_order.groupBy("fields", *FILTERS).agg(
-        *sums, F.count("order_id").alias("orders"), F.count_if(F.col("late") & F.col("order_id").isNotNull()).alias("late_orders"))
     return totals.select(
         F.concat_ws(",", *[F.when(chosen[name], F.lit(name)) for name in FILTERS]).alias("set_fields"), *FILTERS,
         "lines", "sales", "profit", "orders", "late_orders",
