@@ -9,6 +9,7 @@ from supplystar import model
 from supplystar.functions import date_key, decimal_fits
 from supplystar.plans import quality
 from supplystar.plans.star import FACT_SELECT, STAR_SQL, build_staging, build_star, fact_lines
+from supplystar.session import fresh_path
 from supplystar.sources.warehouse import finish_load, next_load, partitioned_table, warehouse_create, write_load
 
 FACT = model.FACT_ORDERS
@@ -32,20 +33,29 @@ def judged(rows: DataFrame, reasons: list[Column]) -> DataFrame:
     return rows.withColumn("reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The same rows read from files: worked out once, and of a size that Spark knows when it plans a join."""
+    spark = rows.sparkSession
+    path = fresh_path(spark, "warehouse-rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def judged_fact(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact lines (with their ``source_row``) and why each can't be loaded beside ``dims``, as loaded.
 
     Repeated items and missing keys are found by key first, so a product that a tenth of all lines have is
-    looked up once.
+    looked up once. There are few of them as a rule, and then the lines themselves stay where they are.
     """
     again = lines.where(F.col(FACT.key).isNotNull()).groupBy(F.col(FACT.key).alias("_item")).agg(
         F.min(model.ORDER_COLUMN).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    lines = lines.join(again, F.col(FACT.key) == F.col("_item"), "left")
+    source = lines
+    lines = lines.join(_written(again), F.col(FACT.key) == F.col("_item"), "left")
     reasons = [reason("primary_key", FACT.key, F.col(FACT.key).isNull() | (F.col(model.ORDER_COLUMN) > F.col("_first")))]
     for column, dim, key, _ in model.FOREIGN_KEYS:
-        used = lines.select(F.col(column).alias(f"_{column}")).where(F.col(f"_{column}").isNotNull()).distinct()
+        used = source.select(F.col(column).alias(f"_{column}")).where(F.col(f"_{column}").isNotNull()).distinct()
         missing = used.join(dims[dim].select(key), F.col(f"_{column}") == F.col(key), "left_anti")
-        lines = lines.join(missing, F.col(column) == F.col(f"_{column}"), "left")
+        lines = lines.join(_written(missing), F.col(column) == F.col(f"_{column}"), "left")
         reasons.append(reason("foreign_key", column, F.col(f"_{column}").isNotNull()))
     return judged(lines, reasons + limit_reasons(FACT)).select(model.ORDER_COLUMN, *FACT.names, "reasons")
 
@@ -68,7 +78,7 @@ def warehouse_load_quarantine(spark: SparkSession, extract: DataFrame, database:
             rows, row_id = judged_fact(lines, dims), model.ORDER_COLUMN
         else:
             missing = reason("primary_key", table.key, F.col(table.key).isNull())
-            rows, row_id = judged(star.as_dict()[table.name], [missing, *limit_reasons(table)]), table.key
+            rows, row_id = _written(judged(star.as_dict()[table.name], [missing, *limit_reasons(table)])), table.key
         write_load(spark, database, f"{table.name}_loads", load, quality.conform_types(rows.where(F.size("reasons") == 0), table))
         dims[table.name] = spark.table(f"`{database}`.`{table.name}_loads`").where(F.col("load") == load)
         rejected.append(rows.where(F.size("reasons") > 0).select(
