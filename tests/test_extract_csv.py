@@ -9,6 +9,7 @@ from helpers import sorted_rows
 from fixtures import EDGE_ROWS, make_extract
 
 from supplystar import model
+from supplystar.sources.csv_records import csv_records
 from supplystar.sources.extract import read_extract_csv
 
 
@@ -80,3 +81,22 @@ def test_a_short_record_among_line_breaks_fails_the_read(spark, scratch_dir):
         f.write('order_id,customer_street,sales\n1,"a\nb",2.5\n2,"c\nd"\n')
     with pytest.raises(Exception):
         read_extract_csv(spark, scratch_dir).select("order_id").collect()
+
+
+def test_records_are_put_together_where_they_are_read(spark, scratch_dir):
+    local = scratch_dir.removeprefix("file:")
+    os.makedirs(local)
+    # Made-up notes, of which one spans several splits of the file.
+    notes = ["a\nb", "\n".join(["long"] * 4000), "c", 'say ""so""\n'] * 3
+    with open(f"{local}/one.csv", "w") as f:
+        f.write("id,note\n" + "".join(f'{i},"{note}"\n' for i, note in enumerate(notes)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = csv_records(spark, scratch_dir, "id int, note string", {"escape": '"'})
+        assert [(r.record, *r.fields) for r in read.orderBy("record").collect()] == [(i + 1, i, note.replace('""', '"')) for i, note in enumerate(notes)]
+        # Only pieces of records may be shuffled, so the lines are not joined by a sort.
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
