@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplystar import model
@@ -39,6 +39,8 @@ ITEM = "order_item_id"
 FACT = model.FACT_ORDERS.name
 #: Order items of one part of the fact: some hundred MB of lines.
 ITEMS_A_PART = 1 << 21
+#: Ranges of items in a part, each written by one task.
+SLICES = 4
 #: Dimensions with numbered tuples: the tuple's columns and the number.
 NUMBERED = {"dim_location": (model.LOCATION_TUPLE, "location_id"), "dim_shipping": (model.SHIPPING_TUPLE, "shipping_id")}
 #: Dimensions whose rows have a key of their own and the attributes of its first line.
@@ -86,19 +88,30 @@ class StoredStar:
     def _part(self) -> Column:
         return F.coalesce(F.floor(F.col(ITEM) / self.items_a_part), F.lit(-1)).cast("string")
 
-    def _write_parts(self, fact: DataFrame, version: str) -> dict[str, str]:
-        """Writes fact rows by part, each sorted by day so that a range of days skips most of it."""
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their part and slice, dealt by both. A task holds all rows of its items."""
+        slices = F.coalesce(F.floor(F.col(ITEM) / (self.items_a_part / SLICES)), F.lit(-1))
+        return rows.withColumns({"part": self._part(), "slice": slices}).repartition("part", "slice")
+
+    def _write_parts(self, sliced: DataFrame, version: str) -> dict[str, str]:
+        """Writes dealt fact rows by part, each file sorted by day so that a range of days skips most of it."""
         folder = f"{version}/{FACT}"
-        by_part = fact.withColumn("part", self._part()).repartition("part").sortWithinPartitions("part", "date_id")
-        by_part.write.partitionBy("part").parquet(f"{self.target}/{folder}")
+        sliced.drop("slice").sortWithinPartitions("part", "date_id").write.partitionBy("part").parquet(f"{self.target}/{folder}")
         names = [name for name in subfolders(self.spark, f"{self.target}/{folder}") if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
     def _replaced(self, note: dict, version: str, items: DataFrame, rows: DataFrame) -> dict[str, str]:
-        """The fact's parts once ``rows`` stand in place of all rows of ``items``; other parts stay."""
+        """The fact's parts once ``rows`` stand in place of all rows of ``items``; other parts stay.
+
+        Old rows, new rows and items are dealt together and compared within each task, so the fact moves once.
+        """
         touched = [row[0] for row in items.select(self._part()).distinct().collect()]
         old = self._read(FACT, [note["parts"][part] for part in touched if part in note["parts"]])
-        written = self._write_parts(old.join(items, ITEM, "left_anti").unionByName(rows), version)
+        marked = lambda some, kind: some.withColumn("kind", F.lit(kind))
+        together = marked(old, 0).unionByName(marked(rows, 1)).unionByName(marked(items, 2), allowMissingColumns=True)
+        item = Window.partitionBy("part", "slice", ITEM)
+        left = self._sliced(together).withColumn("most", F.max("kind").over(item)).where(f"kind = 1 or (kind = 0 and (most < 2 or {ITEM} is null))")
+        written = self._write_parts(left.drop("kind", "most"), version)
         return {part: folder for part, folder in note["parts"].items() if part not in touched} | written
 
     def _finish(self, version: str, note: dict) -> None:
@@ -117,7 +130,7 @@ class StoredStar:
         dims = {name: [self._write(build(staging), f"{version}/{name}")] for name, build in builders.items()}
         top = {name: self._read(name, dims[name]).agg(F.max(number)).first()[0] or 0 for name, (_, number) in NUMBERED.items()}
         fact = attach_surrogate_keys(staging, *[self._read(name, dims[name]) for name in NUMBERED])
-        parts = self._write_parts(fact, version)
+        parts = self._write_parts(self._sliced(fact), version)
         self._finish(version, {"parts": parts, "dims": dict(dims), "top": top, "deliveries": [], "first": {"parts": parts, "dims": dims}})
 
     def apply(self, name: str, delivery: DataFrame) -> None:

@@ -94,3 +94,15 @@ def test_a_stopped_change_leaves_the_star_as_it_was(spark, stored, monkeypatch,
     assert state(stored) == before
     run()
     assert state(stored) != before
+
+
+def test_several_tasks_write_one_part(spark, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        star = StoredStar(spark, scratch_dir, items_a_part=1000)
+        star.create(make_extract(spark, [line(0, i + 1, i, sales=1.0) for i in range(800)]))
+        star.apply("later", make_extract(spark, [line(0, i + 1, i * 2, sales=2.0) for i in range(300)]))
+        assert len(star.tables().fact_orders.inputFiles()) > 1
+        assert lines(star) == [(i, 2.0 if i < 600 and i % 2 == 0 else 1.0, 1) for i in range(800)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
