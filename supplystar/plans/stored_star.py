@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplystar import model
@@ -41,6 +41,8 @@ FACT = model.FACT_ORDERS.name
 ITEMS_A_PART = 1 << 21
 #: Ranges of items in a part, each written by one task.
 SLICES = 4
+#: Parts whose changed items are marked at once: a bit for each item, so 8 MB at most.
+PARTS_AT_ONCE = 32
 #: Dimensions with numbered tuples: the tuple's columns and the number.
 NUMBERED = {"dim_location": (model.LOCATION_TUPLE, "location_id"), "dim_shipping": (model.SHIPPING_TUPLE, "shipping_id")}
 #: Dimensions whose rows have a key of their own and the attributes of its first line.
@@ -91,27 +93,44 @@ class StoredStar:
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with their part and slice, dealt by both. A task holds all rows of its items."""
         slices = F.coalesce(F.floor(F.col(ITEM) / (self.items_a_part / SLICES)), F.lit(-1))
-        return rows.withColumns({"part": self._part(), "slice": slices}).repartition("part", "slice")
+        return rows.withColumns({"part": self._part(), "slice": slices}).repartition("part", "slice").drop("slice")
 
-    def _write_parts(self, sliced: DataFrame, version: str) -> dict[str, str]:
-        """Writes dealt fact rows by part, each file sorted by day so that a range of days skips most of it."""
+    def _write_parts(self, rows: DataFrame, version: str) -> dict[str, str]:
+        """Adds fact rows to the version's parts, each file sorted by day so that a range of days skips most of it.
+
+        Returns the folders of all parts that the version has by then.
+        """
         folder = f"{version}/{FACT}"
-        sliced.drop("slice").sortWithinPartitions("part", "date_id").write.partitionBy("part").parquet(f"{self.target}/{folder}")
+        rows.sortWithinPartitions("part", "date_id").write.mode("append").partitionBy("part").parquet(f"{self.target}/{folder}")
         names = [name for name in subfolders(self.spark, f"{self.target}/{folder}") if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
-    def _replaced(self, note: dict, version: str, items: DataFrame, rows: DataFrame) -> dict[str, str]:
-        """The fact's parts once ``rows`` stand in place of all rows of ``items``; other parts stay.
+    def _touched(self, items: DataFrame) -> list[str]:
+        return sorted((row[0] for row in items.select(self._part()).distinct().collect()), key=int)
 
-        Old rows, new rows and items are dealt together and compared within each task, so the fact moves once.
+    def _copy(self, parts: dict[str, str], items: DataFrame, version: str, listed: bool) -> None:
+        """Copies from the parts that ``items`` touch the rows of these items, or else all other rows.
+
+        Every 64 neighbouring items share a word with a bit for each. These words are sent to the rows, so the
+        fact is read and written where it lies and never shuffled. Rows without an item are not listed.
         """
-        touched = [row[0] for row in items.select(self._part()).distinct().collect()]
-        old = self._read(FACT, [note["parts"][part] for part in touched if part in note["parts"]])
-        marked = lambda some, kind: some.withColumn("kind", F.lit(kind))
-        together = marked(old, 0).unionByName(marked(rows, 1)).unionByName(marked(items, 2), allowMissingColumns=True)
-        item = Window.partitionBy("part", "slice", ITEM)
-        left = self._sliced(together).withColumn("most", F.max("kind").over(item)).where(f"kind = 1 or (kind = 0 and (most < 2 or {ITEM} is null))")
-        written = self._write_parts(left.drop("kind", "most"), version)
+        touched = [part for part in self._touched(items) if part in parts]
+        word, bit = F.shiftright(ITEM, 6).alias("word"), F.col(ITEM).bitwiseAND(63).cast("int")
+        for first in range(0, len(touched), PARTS_AT_ONCE):
+            some = touched[first : first + PARTS_AT_ONCE]
+            marks = items.where(self._part().isin(some)).select(word, F.when(F.col(ITEM).isNotNull(), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("mark"))
+            marks = marks.groupBy("word").agg(F.bit_or("mark").alias("marks"))
+            rows = self._read(FACT, [parts[part] for part in some]).select("*", word)
+            found = F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))
+            rows = rows.join(F.broadcast(marks), "word", "left").where(found == listed).drop("word", "marks")
+            self._write_parts(rows.withColumn("part", self._part()), version)
+
+    def _replaced(self, note: dict, version: str, items: DataFrame, rows: DataFrame) -> dict[str, str]:
+        """The fact's parts once ``rows``, and what the version holds already, stand in place of all rows of
+        ``items``; parts without such items stay."""
+        self._copy(note["parts"], items, version, listed=False)
+        written = self._write_parts(self._sliced(rows), version)
+        touched = self._touched(items)
         return {part: folder for part, folder in note["parts"].items() if part not in touched} | written
 
     def _finish(self, version: str, note: dict) -> None:
@@ -183,9 +202,8 @@ class StoredStar:
         for earlier in reversed(lines[:at]):
             restored.append(earlier.join(left, ITEM, "left_semi"))
             left = left.join(earlier.select(ITEM), ITEM, "left_anti")
-        parts = [row[0] for row in left.select(self._part()).distinct().collect()]
-        first = note["first"]
-        rows = self._read(FACT, [first["parts"][part] for part in parts if part in first["parts"]]).join(left, ITEM, "left_semi")
+        first, rows = note["first"], self._read(FACT, [])
+        self._copy(first["parts"], left, version, listed=True)
         for some in restored:
             rows = rows.unionByName(some)
         note["parts"] = self._replaced(note, version, items, rows)

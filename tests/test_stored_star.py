@@ -96,6 +96,21 @@ def test_a_stopped_change_leaves_the_star_as_it_was(spark, stored, monkeypatch,
     assert state(stored) != before
 
 
+def test_only_new_rows_are_dealt_out(spark, scratch_dir, monkeypatch):
+    star, dealt = StoredStar(spark, scratch_dir, items_a_part=100), []
+    # Items on both sides of zero and of the 64 that share a word, one item with two rows, and rows without an item.
+    items = [-65, -64, -1, 0, 63, 64, 64, 127, 128, None, None]
+    star.create(make_extract(spark, [line(0, i + 1, item, sales=1.0) for i, item in enumerate(items)]))
+    whole = StoredStar._sliced
+    monkeypatch.setattr(StoredStar, "_sliced", lambda self, rows: dealt.append(rows.count()) or whole(self, rows))
+    star.apply("later", make_extract(spark, [line(0, i + 1, item, sales=2.0) for i, item in enumerate([-64, 64, 127])]))
+    sales = lambda: sorted((r.order_item_id or 0, r.sales) for r in star.tables().fact_orders.collect())
+    assert sales() == [(-65, 1.0), (-64, 2.0), (-1, 1.0), (0, 1.0), (0, 1.0), (0, 1.0), (63, 1.0), (64, 2.0), (127, 2.0), (128, 1.0)]
+    star.withdraw("later")
+    assert sales() == sorted((item or 0, 1.0) for item in items)
+    assert dealt == [3, 0]
+
+
 def test_several_tasks_write_one_part(spark, scratch_dir):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
